@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import cleaning, metrics, sessions
+from shopflow.operators import behaviour, cleaning, metrics, sessions
 from shopflow.runtime import new_work_dir
 from shopflow.sources.sinks import write_and_read
 from shopflow.sources.tables import read_shop_events
@@ -116,3 +116,79 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All dashboard figures from one state of the events and their summary."""
     events = cleaned(spark, tables_dir)
     return metrics.dashboard_figures(events, sessions.session_summary(events))
+
+
+def event_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.event_counts_by_type(cleaned(spark, tables_dir))
+
+
+def daily_event_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.daily_event_kpis(cleaned(spark, tables_dir))
+
+
+def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.hourly_traffic_profile(cleaned(spark, tables_dir))
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.session_funnel(cleaned(spark, tables_dir))
+
+
+def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.cart_abandonment(cleaned(spark, tables_dir))
+
+
+def bounce_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.bounce_sessions(cleaned(spark, tables_dir))
+
+
+def session_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.session_size_histogram(cleaned(spark, tables_dir))
+
+
+def brand_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.brand_conversion(cleaned(spark, tables_dir))
+
+
+def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.product_conversion(cleaned(spark, tables_dir))
+
+
+def category_purchases_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.category_purchases_rollup(cleaned(spark, tables_dir))
+
+
+def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.top_products_per_category(cleaned(spark, tables_dir))
+
+
+def daily_top_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.daily_top_brands(cleaned(spark, tables_dir))
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.user_activity(cleaned(spark, tables_dir))
+
+
+def repeat_purchasers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.repeat_purchasers(cleaned(spark, tables_dir))
+
+
+def brand_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.brand_revenue(cleaned(spark, tables_dir))
+
+
+def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.category_price_stats(cleaned(spark, tables_dir))
+
+
+def time_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.time_to_purchase(cleaned(spark, tables_dir))
+
+
+def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.event_transitions(cleaned(spark, tables_dir))
+
+
+def daily_session_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.daily_session_kpis(summary(spark, tables_dir))
