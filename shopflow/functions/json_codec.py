@@ -9,7 +9,7 @@ quoted five-character marker, in ``price`` as the double NaN).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,22 +60,31 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def decode_event(text: Column) -> Column:
-    """Decode JSON text into a struct of the nine typed fields plus ``is_object``.
+def decode_event_frame(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` plus the nine typed event fields and ``is_object``.
 
-    Use the struct through ``F.inline(F.array(...))`` (see
-    ``shopflow.operators.decode``) so that a later filter cannot copy the
-    parser into its own expression.
+    The parser runs once per row inside a generator (``inline``); the fields
+    are then read from its struct.  The generator also stops a later filter
+    (such as the cleaning rule) from being pushed below it, where it would
+    copy the parser into the filter and parse every value again.
     """
     parsed = F.from_json(text, _TYPED_SCHEMA, _OPTIONS)
-    ok = is_json_object(text, parsed)
+    staged = df.select(
+        *keep, F.inline(F.array(F.struct(parsed.alias("_parsed"), text.alias("_text"))))
+    )
+    # The object test is computed once in its own projection; Catalyst does not
+    # merge it into the next one, where it would be copied into every field.
+    flagged = staged.select(
+        *keep, "_parsed", is_json_object(F.col("_text"), F.col("_parsed")).alias("is_object")
+    )
+    ok = F.col("is_object")
     fields = []
     for name in EVENT_COLUMNS:
-        value = parsed[name]
+        value = F.col("_parsed")[name]
         if name == "event_time":
             value = parse_event_time(value)
         fields.append(F.when(ok, value).alias(name))
-    return F.struct(*fields, ok.alias("is_object"))
+    return flagged.select(*keep, *fields, ok)
 
 
 def encode_event(cols: list[Column], options: dict[str, str] | None = None) -> Column:

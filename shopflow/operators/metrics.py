@@ -76,7 +76,11 @@ def purchases_by_product(events: DataFrame) -> DataFrame:
 def top_brands(events: DataFrame, event_type: str = PURCHASE, k: int = TOP_K) -> DataFrame:
     """The k brands with the most events of a type, labelled in title case."""
     count_name = f"{event_type}_count"
-    counts = count_by(events, ["brand"], event_type, count_name)
+    return rank_brands(count_by(events, ["brand"], event_type, count_name), count_name, k)
+
+
+def rank_brands(counts: DataFrame, count_name: str, k: int = TOP_K) -> DataFrame:
+    """Top k of per-brand counts, ties by raw brand, labelled in title case."""
     top = counts.orderBy(F.col(count_name).desc(), F.col("brand").asc_nulls_last()).limit(k)
     return top.select(title_case(F.col("brand")).alias("brand"), F.col(count_name))
 
@@ -89,7 +93,11 @@ def product_label(brand: Column, product_id: Column) -> Column:
 def top_products(events: DataFrame, event_type: str = PURCHASE, k: int = TOP_K) -> DataFrame:
     """The k (brand, product) pairs with the most events of a type."""
     count_name = f"{event_type}_count"
-    counts = count_by(events, ["brand", "product_id"], event_type, count_name)
+    return rank_products(count_by(events, ["brand", "product_id"], event_type, count_name), count_name, k)
+
+
+def rank_products(counts: DataFrame, count_name: str, k: int = TOP_K) -> DataFrame:
+    """Top k of per-(brand, product) counts, labelled ``<brand> - <id>``."""
     top = counts.orderBy(
         F.col(count_name).desc(),
         F.col("brand").asc_nulls_last(),
