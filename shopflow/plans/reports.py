@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import behaviour, cleaning, metrics, sessions
+from shopflow.operators import behaviour, cleaning, graphs, metrics, models, sessions, sketches
 from shopflow.runtime import new_work_dir
 from shopflow.sources.sinks import write_and_read
 from shopflow.sources.tables import read_shop_events
@@ -192,3 +192,63 @@ def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_session_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.daily_session_kpis(summary(spark, tables_dir))
+
+
+def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_users(cleaned(spark, tables_dir))
+
+
+def approx_brand_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_brand_reach(cleaned(spark, tables_dir))
+
+
+def duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.duration_percentiles(summary(spark, tables_dir))
+
+
+def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_duration_percentiles(summary(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_products(cleaned(spark, tables_dir))
+
+
+def sample_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.sample_sessions(cleaned(spark, tables_dir))
+
+
+def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.product_pagerank(cleaned(spark, tables_dir))
+
+
+def co_view_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.co_view_components(cleaned(spark, tables_dir))
+
+
+def event_type_steady_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.event_type_steady_state(cleaned(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.purchase_propensity(cleaned(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(cleaned(spark, tables_dir))
+
+
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.user_segments(cleaned(spark, tables_dir))
+
+
+def upsert_session_summary(stored: DataFrame, events: DataFrame, new_events: DataFrame, out_path: str) -> DataFrame:
+    """Merge newly arrived events into a stored summary; write and return the result.
+
+    ``events`` is the events table after the new rows were appended.  Only
+    sessions touched by ``new_events`` are recomputed; the merged table is
+    written as a new version at ``out_path`` (the stored table is never
+    overwritten while it is being read).
+    """
+    merged = sessions.merge_session_summary(stored, events, new_events)
+    return write_and_read(merged, out_path)
