@@ -30,11 +30,25 @@ def read_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SHOP_EVENTS_TABLE).select(*EVENT_COLUMNS)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Parsing JSON or CSV text is CPU work done before any shuffle; a table
+    stored as one large row group would otherwise be parsed by one task.
+    Inputs that already have enough splits, as any large table does, are
+    returned untouched, so big data is never shuffled by this step.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broker records of the event topic."""
-    return read_table(spark, tables_dir, MESSAGES_TABLE)
+    """Broker records of the event topic, spread for parsing."""
+    return spread_over_cores(read_table(spark, tables_dir, MESSAGES_TABLE))
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines of exported CSV files."""
-    return read_table(spark, tables_dir, CSV_LINES_TABLE)
+    """Raw lines of exported CSV files, spread for parsing."""
+    return spread_over_cores(read_table(spark, tables_dir, CSV_LINES_TABLE))
