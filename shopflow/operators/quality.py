@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.timeparse import event_date
 from shopflow.operators.decode import decode_messages
 from shopflow.schema import EVENT_COLUMNS
 
@@ -81,6 +82,24 @@ def arrival_lag_stats(messages: DataFrame, late_seconds: int = LATE_SECONDS) ->
     )
 
 
+def late_event_share_by_day(messages: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per UTC event date: messages, those reaching the broker late, and the late share.
+
+    Shows how far back each day's figures keep changing after the day ends.
+    """
+    decoded = decode_messages(messages, keep=["broker_time"])
+    lag = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (
+        decoded.where(F.col("event_time").isNotNull())
+        .groupBy(event_date(F.col("event_time")).alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("message_count"),
+            F.count_if(lag > late_seconds).alias("late_count"),
+        )
+        .withColumn("late_share", F.col("late_count") / F.col("message_count"))
+    )
+
+
 # Reference queries for DuckDB over the raw tables.
 REPEATED_EVENT_ROWS_SQL = """
 SELECT timezone('UTC', event_time) AS event_time, event_type, product_id, category_id,

@@ -33,6 +33,10 @@ def arrival_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_lag_stats(read_messages(spark, tables_dir))
 
 
+def late_event_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_event_share_by_day(read_messages(spark, tables_dir))
+
+
 def repeated_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_event_rows(read_shop_events(spark, tables_dir))
 

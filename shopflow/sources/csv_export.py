@@ -152,3 +152,8 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed event rows of exported CSV files at ``path`` (a file, folder or glob)."""
+    return csv_scan(read_export_lines(spark, path))

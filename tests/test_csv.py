@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.decode import decode_messages
 from shopflow.operators.publish import export_messages, first_rows
 from shopflow.schema import CSV_HEADER, CSV_LINE_SCHEMA, EVENT_COLUMNS
-from shopflow.sources.csv_export import csv_bad_lines, csv_scan, line_kind, read_export_lines
+from shopflow.sources.csv_export import csv_bad_lines, csv_scan, line_kind, read_export_lines, scan_export_files
 from shopflow.sources.tables import read_csv_lines
 from tests.conftest import data_dir
 from tests.reference_parsers import FIELDS, parse_csv_line
@@ -90,3 +90,14 @@ def test_read_export_lines_numbers_lines(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.line) for r in got) == list(enumerate(text.split("\n"), start=1))
+
+
+def test_scan_export_files(spark, tmp_path):
+    path = tmp_path / "day.csv"
+    path.write_text(
+        CSV_HEADER + "\n"
+        + '2019-10-01 00:00:00 UTC,view,10,2000000000000000001,home.lamp,"acme, inc",9.5,1,s1\n'
+        + "2019-10-01 00:00:30 UTC,cart,10,2000000000000000001,NA,acme,9.5,1,s1\n"
+    )
+    rows = scan_export_files(spark, str(path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.brand, r.category_code) for r in rows] == [(2, "acme, inc", "home.lamp"), (3, "acme", None)]

@@ -93,3 +93,23 @@ def test_json_round_trip_is_exact(spark):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else repr(v) for v in r)
 
     assert sorted(map(key, back.collect())) == sorted(map(key, events.select(*EVENT_COLUMNS).collect()))
+
+
+def test_late_share_by_day_matches_reference_parser(spark):
+    from collections import Counter
+
+    from shopflow.operators.quality import late_event_share_by_day
+
+    messages = read_messages(spark, data_dir("sf0.001"))
+    got = {r.event_date: (r.message_count, r.late_count) for r in late_event_share_by_day(messages).collect()}
+    total, late = Counter(), Counter()
+    for m in messages.collect():
+        fields, _ = decode_value(m.msg_value)
+        t = fields["event_time"]
+        if t is None:
+            continue
+        total[t.date()] += 1
+        broker = m.broker_time.replace(tzinfo=None)
+        if (broker - t).total_seconds() > 3600:
+            late[t.date()] += 1
+    assert got == {d: (n, late[d]) for d, n in total.items()}
