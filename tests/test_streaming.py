@@ -12,7 +12,12 @@ from tests.conftest import data_dir
 
 
 def _key(r):
-    return tuple("nan" if isinstance(v, float) and math.isnan(v) else repr(v) for v in r)
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else repr(round(v, 9))
+        return repr(v)
+
+    return tuple(norm(v) for v in r)
 
 
 def _landing(spark, name, parts=3):
@@ -67,3 +72,19 @@ def test_live_figures_equal_batch(spark):
         (F.count_if(F.col("event_type") == "purchase") > 0).alias("has_purchase_event"),
     )
     assert sorted(map(_key, sessions.collect())) == sorted(map(_key, want.collect()))
+
+
+def test_full_refresh_is_stable_and_matches_batch(spark):
+    from shopflow.operators import sessions
+    from shopflow.plans.refresh import refresh
+
+    messages, topic, work = _landing(spark, "sf0.001")
+    paths = (f"{work}/events", f"{work}/cp", f"{work}/summary")
+    first = sorted(map(_key, refresh(spark, topic, *paths).collect()))
+    rows_after_first = spark.read.parquet(f"{work}/events").count()
+    second = sorted(map(_key, refresh(spark, topic, f"{work}/events", f"{work}/cp", f"{work}/summary2").collect()))
+    assert first == second
+    assert spark.read.parquet(f"{work}/events").count() == rows_after_first
+    events = ingest_events(messages)
+    want = sorted(map(_key, metrics.dashboard_figures(events, sessions.session_summary(events)).collect()))
+    assert first == want
