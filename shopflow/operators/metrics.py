@@ -146,22 +146,42 @@ def title_case_brands(events: DataFrame) -> DataFrame:
 def dashboard_figures(events: DataFrame, summary: DataFrame, k: int = TOP_K) -> DataFrame:
     """Every dashboard figure as one long (metric, label, value) table.
 
-    All figures derive from the same ``events`` DataFrame, whose file listing
-    is fixed when it is created, and are returned as one DataFrame, so one
-    action computes them all from one state of the data.
+    The events are scanned once: one aggregate per (event type, brand,
+    product) feeds the event counts and both rankings.  The branches read it
+    with conditional sums rather than filters, so the aggregate stays one
+    shared exchange.  All figures derive from the same ``events`` DataFrame,
+    whose file listing is fixed when it is created, and are returned as one
+    DataFrame, so one action computes them from one state of the data.
     """
-    kpis = event_kpis(events)
-    skpis = session_kpis(summary)
-    null_label = F.lit(None).cast("string")
+    typed = events.groupBy("event_type", "brand", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def of_type(name: str) -> Column:
+        return F.when(F.col("event_type") == F.lit(name), F.col("n")).otherwise(F.lit(0))
+
+    purchases = of_type(PURCHASE)
+    brands = typed.groupBy("brand").agg(F.sum(purchases).alias("purchase_count")).where(F.col("purchase_count") > 0)
+    products = (
+        typed.groupBy("brand", "product_id")
+        .agg(F.sum(purchases).alias("purchase_count"))
+        .where(F.col("purchase_count") > 0)
+    )
+    counts = typed.agg(
+        *[F.coalesce(F.sum(of_type(t)), F.lit(0)).cast("double").alias(t) for t in (VIEW, CART, PURCHASE)]
+    ).select(F.expr(f"stack(3, 'views', {VIEW}, 'carts', {CART}, 'purchases', {PURCHASE}) AS (metric, value)"))
+    skpis = session_kpis(summary).select(
+        F.expr(
+            "stack(3, 'avg_duration', avg_duration, 'total_sessions', CAST(total_sessions AS DOUBLE), "
+            "'conversion_rate', conversion_rate) AS (metric, value)"
+        )
+    )
+    null_label = F.lit(None).cast("string").alias("label")
     parts = [
-        kpis.select(F.lit("views").alias("metric"), null_label.alias("label"), F.col("views").cast("double").alias("value")),
-        kpis.select(F.lit("carts"), null_label, F.col("carts").cast("double")),
-        kpis.select(F.lit("purchases"), null_label, F.col("purchases").cast("double")),
-        skpis.select(F.lit("avg_duration"), null_label, F.col("avg_duration").cast("double")),
-        skpis.select(F.lit("total_sessions"), null_label, F.col("total_sessions").cast("double")),
-        skpis.select(F.lit("conversion_rate"), null_label, F.col("conversion_rate").cast("double")),
-        top_brands(events, k=k).select(F.lit("top_brand"), F.col("brand"), F.col("purchase_count").cast("double")),
-        top_products(events, k=k).select(
+        counts.select("metric", null_label, "value"),
+        skpis.select("metric", null_label, "value"),
+        rank_brands(brands, "purchase_count", k).select(
+            F.lit("top_brand").alias("metric"), F.col("brand").alias("label"), F.col("purchase_count").cast("double").alias("value")
+        ),
+        rank_products(products, "purchase_count", k).select(
             F.lit("top_product"), F.col("product_label"), F.col("purchase_count").cast("double")
         ),
         duration_distribution(summary).select(

@@ -62,3 +62,25 @@ def test_bucket_bounds(spark):
     df = spark.createDataFrame([(x,) for x in [0.0, 0.999, 1.0, 4.99, 5.0, 15.0, 29.9, 30.0, None]], "d double")
     got = [r.b for r in df.select(metrics.duration_bucket(F.col("d")).alias("b")).collect()]
     assert got == ["0-1 Mins", "0-1 Mins", "1-5 Mins", "1-5 Mins", "5-15 Mins", "15-30 Mins", "15-30 Mins", "30+ Mins", "30+ Mins"]
+
+
+def test_dashboard_figures_equal_separate_queries(spark):
+    from shopflow.plans import reports
+    from tests.conftest import data_dir
+
+    events = reports.cleaned(spark, data_dir("odd"))
+    summary = sessions.session_summary(events)
+    got = sorted((r.metric, r.label, round(r.value, 9) if r.value is not None else None) for r in metrics.dashboard_figures(events, summary).collect())
+    k = metrics.event_kpis(events).first()
+    s = metrics.session_kpis(summary).first()
+    want = [("views", None, k.views), ("carts", None, k.carts), ("purchases", None, k.purchases),
+            ("avg_duration", None, s.avg_duration), ("total_sessions", None, s.total_sessions),
+            ("conversion_rate", None, s.conversion_rate)]
+    want += [("top_brand", r.brand, r.purchase_count) for r in metrics.top_brands(events).collect()]
+    want += [("top_product", r.product_label, r.purchase_count) for r in metrics.top_products(events).collect()]
+    want += [("duration_bucket", r.duration_bucket, r.session_count) for r in metrics.duration_distribution(summary).collect()]
+    assert got == sorted((m, l, round(float(v), 9) if v is not None else None) for m, l, v in want)
+    plan = metrics.dashboard_figures(events, summary)
+    plan.collect()
+    final = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
