@@ -118,15 +118,15 @@ def pagerank(
     probs = _checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
     base = 1.0 / n if n else 0.0
     x = nodes.select("node", F.lit(base).alias("x"))
+    seed = x
     for i in range(1, max_rounds + 1):
-        flow = (
-            x.join(probs, x["node"] == probs["src"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
-        )
-        x_new = nodes.join(flow, nodes["node"] == flow["dst"], "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
+        # Every node gets the base term; linked nodes add their damped inflow.
+        # One union and one aggregate per round, instead of an aggregate and
+        # a join back to the node list.
+        inflow = x.join(probs, x["node"] == probs["src"]).select(
+            F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("x")
         )
+        x_new = seed.unionByName(inflow).groupBy("node").agg(F.sum("x").alias("x"))
         if i % checkpoint_every == 0:
             x_new = _checkpointed(x_new)
             diff = (
