@@ -10,6 +10,7 @@ def _row(code, brand):
 
 
 def test_cleaning_rule_and_reasons(spark):
+    # Made-up rows with dirty category codes and brands.
     cases = [
         ("home.lamp", "acme", None),
         ("home.lamp", '"NaN"', "brand_marker"),

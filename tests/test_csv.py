@@ -38,6 +38,7 @@ def test_lines_are_covered_once(spark):
 
 
 def test_small_lines(spark):
+    # Made-up export lines; lines 7 and 8 are malformed on purpose.
     rows = [
         ("f", 1, CSV_HEADER),
         ("f", 2, '2019-10-01 00:00:00 UTC,view,10,2000000000000000001,home.lamp,acme,9.5,1,s1'),

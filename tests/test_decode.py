@@ -10,6 +10,7 @@ from shopflow.sources.tables import read_messages, read_shop_events
 from tests.conftest import data_dir
 from tests.reference_parsers import FIELDS, decode_value
 
+# Made-up messages for the tests; the variants below are broken on purpose.
 BASE = (
     '{"event_time": "2019-10-01 00:00:00 UTC", "event_type": "view", "product_id": 10, '
     '"category_id": 2000000000000000001, "category_code": "home.lamp", "brand": "acme", '
