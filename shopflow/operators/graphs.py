@@ -1,10 +1,8 @@
 """Graph algorithms over products and event types, as iterated Spark joins.
 
-* Co-view components link products through the sessions that viewed them:
-  the graph is kept bipartite (product - session), so a session with many
-  products adds one edge per product instead of all product pairs.  Labels
-  (the smallest product id reachable) propagate product -> session ->
-  product until nothing changes.
+* Connected components shorten all paths by half in every round, so even a
+  long chain is done in a few rounds.  Co-view components link the products
+  of a session to its smallest one instead of linking all product pairs.
 * PageRank solves x = 1/n + d * P^T x by iteration and normalises x at the
   end, which equals PageRank with dangling nodes spreading their rank
   evenly; no global sum is needed inside the loop.
@@ -23,19 +21,69 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.behaviour import event_transitions
 from shopflow.operators.metrics import VIEW
-from shopflow.runtime import checkpoint_root
+from shopflow.runtime import checkpointed
 
 DAMPING = 0.85
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component_id) for every node of the undirected graph ``edges`` (src, dst).
 
+    ``component_id`` is the smallest node reachable.  Each round links every
+    node's larger neighbours to its smallest one and then its smaller
+    neighbours likewise (alternating large and small stars), which shortens
+    paths by half, so rounds grow with the logarithm of the longest path.
+    The loop ends when a round leaves the edges as they were.  Edges with a
+    NULL end and self-loops are ignored.
+    """
+    a, b = F.col("src"), F.col("dst")
+    links = checkpointed(
+        edges.where(a != b).select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")).distinct()
+    )
+    before = _digest(links)
+    while before[0]:
+        both = links.unionByName(links.select(b.alias("src"), a.alias("dst")))
+        smallest = checkpointed(both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root")))
+        large = checkpointed(
+            both.where(b > a).join(smallest, "src").select(b.alias("src"), F.col("root").alias("dst")).distinct()
+        )
+        smallest = checkpointed(large.groupBy("src").agg(F.min("dst").alias("root")))
+        links = checkpointed(
+            large.join(smallest, "src")
+            .where(b != F.col("root"))
+            .select(b.alias("src"), F.col("root").alias("dst"))
+            .unionByName(smallest.select("src", F.col("root").alias("dst")))
+            .distinct()
+        )
+        after = _digest(links)
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("dst").alias("node")).distinct()
+    return links.select(a.alias("node"), b.alias("component_id")).unionByName(
+        roots.select("node", F.col("node").alias("component_id"))
+    )
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Row count and order-free checksum, to tell whether a round changed anything."""
+    return tuple(
+        links.agg(
+            F.count(F.lit(1)),
+            F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")),
+            F.bit_xor(F.xxhash64("dst", "src")),
+        ).first()
+    )
 
-def co_view_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(product_id, component_id): components of products viewed in a common session."""
-    edges = _checkpointed(
+
+def co_view_components(events: DataFrame) -> DataFrame:
+    """(product_id, component_id): components of products viewed in a common session.
+
+    Every product of a session is linked to the session's smallest product,
+    so a session adds one edge per product.  Both join inputs are stored
+    first, which lets Spark split a session that holds very many products.
+    """
+    pairs = checkpointed(
         events.where(
             (F.col("event_type") == F.lit(VIEW))
             & F.col("user_session").isNotNull()
@@ -44,26 +92,13 @@ def co_view_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
         .select("user_session", "product_id")
         .distinct()
     )
-    labels = edges.select("product_id").distinct().select("product_id", F.col("product_id").alias("label"))
-    for _ in range(max_rounds):
-        session_label = (
-            edges.join(labels, "product_id").groupBy("user_session").agg(F.min("label").alias("label"))
-        )
-        reached = (
-            edges.join(session_label, "user_session").groupBy("product_id").agg(F.min("label").alias("reached"))
-        )
-        updated = _checkpointed(
-            labels.join(reached, "product_id", "left").select(
-                "product_id",
-                F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-                (F.col("reached") < F.col("label")).alias("_changed"),
-            )
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("product_id", "label")
-        if not changed:
-            break
-    return labels.select("product_id", F.col("label").alias("component_id"))
+    smallest = checkpointed(pairs.groupBy("user_session").agg(F.min("product_id").alias("dst")))
+    edges = pairs.join(smallest, "user_session").select(F.col("product_id").alias("src"), "dst")
+    products = pairs.select("product_id").distinct()
+    components = connected_components(edges).withColumnRenamed("node", "product_id")
+    return products.join(components, "product_id", "left").select(
+        "product_id", F.coalesce("component_id", "product_id").alias("component_id")
+    )
 
 
 def product_edges(events: DataFrame) -> DataFrame:
@@ -112,10 +147,10 @@ def pagerank(
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """(node, rank) for ``nodes`` (column ``node``) and weighted ``edges`` (src, dst, w)."""
-    nodes = _checkpointed(nodes.select("node").distinct())
+    nodes = checkpointed(nodes.select("node").distinct())
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    probs = _checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
+    probs = checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
     base = 1.0 / n if n else 0.0
     x = nodes.select("node", F.lit(base).alias("x"))
     seed = x
@@ -128,7 +163,7 @@ def pagerank(
         )
         x_new = seed.unionByName(inflow).groupBy("node").agg(F.sum("x").alias("x"))
         if i % checkpoint_every == 0:
-            x_new = _checkpointed(x_new)
+            x_new = checkpointed(x_new)
             diff = (
                 x_new.alias("a").join(x.alias("b"), "node")
                 .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x"))).alias("d"), F.sum("a.x").alias("s"))
@@ -161,7 +196,7 @@ def stationary_shares(
     outgoing transitions moves to every type with equal chance.
     """
     counts = transitions.where(F.col("from_type").isNotNull() & F.col("to_type").isNotNull())
-    states = _checkpointed(
+    states = checkpointed(
         counts.select(F.col("from_type").alias("state"))
         .unionByName(counts.select(F.col("to_type").alias("state")))
         .distinct()
@@ -170,7 +205,7 @@ def stationary_shares(
     if n == 0:
         return states.select(F.col("state").alias("event_type"), F.lit(0.0).alias("steady_share"))
     out = counts.groupBy("from_type").agg(F.sum("transition_count").alias("_out"))
-    probs = _checkpointed(
+    probs = checkpointed(
         counts.join(out, "from_type").select(
             "from_type", "to_type", (F.col("transition_count") / F.col("_out")).alias("p")
         )
@@ -187,7 +222,7 @@ def stationary_shares(
             "state", (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit((1.0 - moved) / n)).alias("r")
         )
         if i % checkpoint_every == 0:
-            r_new = _checkpointed(r_new)
+            r_new = checkpointed(r_new)
             diff = r_new.alias("a").join(r.alias("b"), "state").agg(
                 F.sum(F.abs(F.col("a.r") - F.col("b.r")))
             ).first()[0]
