@@ -10,7 +10,7 @@ The mask below needs no second one: whichever two of 13 words are replaced, it
 fits somewhere in the window without touching them.  (Hits come from all
 places of a text, so no such window is missed.)
 
-Documents are read once and never shuffled as a whole.  A bit table of the
+Documents are read once and never shuffled as a whole.  A table of the
 benchmark's hashes, of bounded size, drops nearly all places that can't match;
 what is left is joined exactly.  Everything is Spark expressions.
 """
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 MASK = (0, 1, 3, 6, 7)
 #: Words of a compared window, and how many of them have to agree.
 WINDOW, SIMILARITY = 13, 0.8
-#: Bits of the table per benchmark hash, bits set for each, and largest table (as a power of two).
-BITS_PER_HASH, PROBES, MOST_BITS = 32, 3, 24
+#: Slots of the table per benchmark hash, slots marked for each, and largest table (as a power of two).
+SLOTS_PER_HASH, PROBES, MOST_SLOTS = 16, 4, 22
 
 
 def words(text: Column) -> Column:
@@ -35,6 +35,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
+def _once(expression: Column) -> Column:
+    """``expression``, computed once per row.
+
+    Spark repeats a plain column's expression wherever the column is read,
+    also within loops over arrays.  It does not look through ``explode``.
+    """
+    return F.explode(F.array(expression))
+
+
 def _seed(of: Column, at: Column) -> Column:
     return F.xxhash64(*[of[at + i] for i in MASK])
 
@@ -51,27 +60,19 @@ def _around(of: Column, at: Column) -> Column:
     return F.transform(F.sequence(at - before, at + WINDOW - 1), lambda i: F.get(of, i))
 
 
-def _bit_table(hashes: DataFrame) -> tuple[Column, int]:
-    """A literal array of 64-bit words with ``PROBES`` bits set per hash, and its number of bits."""
+def _slot_table(hashes: DataFrame) -> bytes:
+    """A byte per slot, 1 where a hash of ``hashes`` (seed) has one of its ``PROBES`` slots."""
     n = hashes.count()
-    bits = 1 << min(MOST_BITS, max(12, (n * BITS_PER_HASH).bit_length()))
-    spread = F.explode(F.array(*[_probe(F.col("seed"), i, bits) for i in range(PROBES)]))
-    rows = (
-        hashes.select(spread.alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("set"))
-        .collect()
-    )
-    table = ["0"] * (bits // 64)
-    for r in rows:
-        table[r.word] = str(r.set)
-    # One constant text, which Spark turns into an array once, when it plans the query.
-    return F.split(F.lit(",".join(table)), ",").cast("array<bigint>"), bits
+    table = bytearray(1 << min(MOST_SLOTS, (n * SLOTS_PER_HASH).bit_length() + 1))
+    slots = F.explode(F.array(*[_slot(F.col("seed"), i, len(table)) for i in range(PROBES)]))
+    for row in hashes.select(slots.alias("slot")).distinct().toLocalIterator():
+        table[row.slot] = 1
+    return bytes(table)
 
 
-def _probe(seed: Column, i: int, bits: int) -> Column:
-    """The i-th bit position of a hash."""
-    return F.shiftrightunsigned(seed, 20 * i).bitwiseAND(F.lit(bits - 1))
+def _slot(seed: Column, i: int, slots: int) -> Column:
+    """The i-th slot of a hash."""
+    return F.shiftrightunsigned(seed, 13 * i).bitwiseAND(F.lit(slots - 1)).cast("int")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -86,38 +87,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     item = F.col("_words")
     known = (
-        benchmark.select("item_id", words(F.col("text")).alias("_words"))
+        benchmark.select("item_id", _once(words(F.col("text"))).alias("_words"))
         .select("item_id", "_words", F.explode(_places(item)).alias("_at"))
         .select("item_id", _seed(item, F.col("_at")).alias("seed"), _around(item, F.col("_at")).alias("_theirs"))
         .distinct()
     )
-    table, bits = _bit_table(known.select("seed").distinct())
+    table = _slot_table(known.select("seed").distinct())
 
     def may_match(at: Column) -> Column:
         seed = _seed(F.col("_words"), at)
-        tests = []
-        for i in range(PROBES):
-            bit = _probe(seed, i, bits)
-            word = table[F.shiftright(bit, 6).cast("int")]
-            tests.append(F.getbit(word, bit.bitwiseAND(F.lit(63)).cast("int")) == 1)
+        tests = [F.substring(F.lit(table), _slot(seed, i, len(table)) + 1, F.lit(1)) == F.lit(b"\x01") for i in range(PROBES)]
         return reduce(lambda a, b: a & b, tests)
 
+    def hit(at: Column) -> Column:
+        ours = F.col("_words")
+        return F.struct(at.alias("at"), _seed(ours, at).alias("seed"), _around(ours, at).alias("ours"))
+
     hits = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", words(F.col("text")).alias("_words"))
-        .select("doc_id", "_words", F.filter(_places(F.col("_words")), may_match).alias("_hits"))
-        .where(F.size("_hits") > 0)
-        .select(
-            "doc_id",
-            F.explode(
-                F.transform(
-                    "_hits",
-                    lambda at: F.struct(
-                        at.alias("at"), _seed(F.col("_words"), at).alias("seed"), _around(F.col("_words"), at).alias("ours")
-                    ),
-                )
-            ).alias("_hit"),
-        )
+        .select("doc_id", _once(words(F.col("text"))).alias("_words"))
+        .select("doc_id", _once(F.transform(F.filter(_places(F.col("_words")), may_match), hit)).alias("_hits"))
+        .select("doc_id", F.explode("_hits").alias("_hit"))
         .select("doc_id", "_hit.*")
     )
     same = F.zip_with("ours", "_theirs", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
