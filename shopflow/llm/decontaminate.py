@@ -39,9 +39,9 @@ def _once(expression: Column) -> Column:
     """``expression``, computed once per row.
 
     Spark repeats a plain column's expression wherever the column is read,
-    also within loops over arrays.  It does not look through ``explode``.
+    also within loops over arrays.  It does not look through ``stack``.
     """
-    return F.explode(F.array(expression))
+    return F.stack(F.lit(1), expression)
 
 
 def _seed(of: Column, at: Column) -> Column:

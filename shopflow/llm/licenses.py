@@ -131,10 +131,10 @@ def scan(text: bytes | None, starts: dict[bytes, list[Automaton]]) -> tuple[int,
     words = WORDS.findall((text or b"").lower())
     found = []
     for at in [i for i, w in enumerate(words) if w in starts]:
-        for automaton in starts[words[at]]:
-            end = automaton.match(words, at)
-            if end is not None:
-                found.append((at, end, automaton.label, automaton.named))
+        here = [(at, end, a.label, a.named) for a in starts[words[at]] if (end := a.match(words, at)) is not None]
+        # A longer wording that begins alike is another license.
+        longest = max((end for _, end, _, named in here if not named), default=0)
+        found += [place for place in here if place[3] or place[1] == longest]
     return len(words), found
 
 
@@ -145,7 +145,8 @@ def find_licenses(
 
     ``places`` lists every match as (first_word, end_word, label, named), with
     words counted from 0 and the end exclusive; ``named`` tells short names
-    (``phrases``) from template matches.  Matches may overlap.  NULL and empty
+    (``phrases``) from template matches, of which only the longest from each
+    word count.  Matches may overlap.  NULL and empty
     texts have no words and no places.  Other columns are ignored.
     """
     starts: dict[bytes, list[Automaton]] = defaultdict(list)

@@ -19,8 +19,6 @@ seed, so a rerun gives the same mix.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,11 +119,14 @@ def round_copies(items: DataFrame, seed: int = 0) -> DataFrame:
     ``items`` has (source, doc_id, size, words): ``words`` of the ``size``
     words are expected in the mix, ``0 < words < size``.
     """
-    largest = items.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    levels = max(1, math.ceil(math.log(max(largest, 2), FAN)))
-    rest = items.select(
+    counts = checkpointed(items.groupBy(F.col("source").alias("_source")).agg(F.floor(F.count(F.lit(1)) / FAN).alias("_last")))
+    most = counts.agg(F.max("_last")).first()[0] or 0
+    levels = 1
+    while most:
+        most, levels = most // FAN, levels + 1
+    rest = items.join(counts, F.col("source").eqNullSafe(F.col("_source"))).select(
         "source",
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(FAN ** (levels - 1))).alias("_group"),
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_last") + 1).alias("_group"),
         F.struct(F.col("size").cast("double").alias("size"), F.col("doc_id").alias("id"), "words").alias("_item"),
     )
     taken = []
