@@ -17,7 +17,7 @@ from shopflow.functions.timeparse import parse_event_time
 from shopflow.schema import EVENT_COLUMNS, MESSAGE_EVENT_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 # Typed fields plus the parser's corrupt-record slot.  The slot is also set
 # when only one field has the wrong type, so it alone cannot tell a broken

@@ -39,14 +39,20 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), stamp)
 
 
+def _whole(ts: Column, unit: int) -> Column:
+    """Whole units since the epoch, rounded down in integers, so that far times stay exact."""
+    micros = F.unix_micros(ts)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def event_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_whole(ts, _MICROS_PER_DAY).cast("int"))
 
 
 def hour_of_day(ts: Column) -> Column:
     """UTC hour of day, 0 to 23."""
-    return F.pmod(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return F.pmod(_whole(ts, _MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -174,6 +174,8 @@ def pagerank(
                 break
         else:
             x = x_new
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
@@ -232,6 +234,8 @@ def stationary_shares(
                 break
         else:
             r = r_new
+    else:
+        raise RuntimeError(f"the shares did not converge in {max_rounds} rounds")
     return r.select(F.col("state").alias("event_type"), F.col("r").alias("steady_share"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.timeparse import minutes_between
 from shopflow.operators.cleaning import CLEAN_EVENTS_CTE
-from shopflow.runtime import checkpoint_root
+from shopflow.runtime import checkpointed
 from shopflow.schema import EVENT_COLUMNS, SUMMARY_COLUMNS
 
 CART = "cart"
@@ -89,13 +89,12 @@ def session_summary(events: DataFrame) -> DataFrame:
     Events are scanned once: the per-pair rows (bounds and partial counts)
     are written to the checkpoint folder, a table far smaller than the
     events, and read twice from there, once for the session totals (their
-    sums) and once to join the totals back on the session id.  Adaptive
-    execution picks the join strategy from the measured size of the totals
-    and splits a hot session's partition if it is skewed.
+    sums) and once to join the totals back on the session id.  The totals are
+    stored as well: Spark splits a hot session's partition only if both
+    sides of the join are plain tables.
     """
-    checkpoint_root(events.sparkSession)
-    pairs = session_pairs(events).checkpoint(eager=True)
-    totals = _totals_from_pairs(pairs)
+    pairs = checkpointed(session_pairs(events))
+    totals = checkpointed(_totals_from_pairs(pairs))
     return (
         pairs.select("user_session", "user_id", "session_start", "session_end")
         .join(totals, "user_session", "inner")

@@ -1,8 +1,9 @@
 """Ad-hoc Spark SQL over the events table and the session summary.
 
 The caller supplies the SQL text and its named parameters; the two tables
-are registered as temporary views named ``events`` (cleaned events) and
-``user_session_summary``.  The SQL runs with the session's permissions and
+are temporary views named ``events`` (cleaned events) and
+``user_session_summary``, in a session of their own, so the caller's views stay
+as they are.  The SQL runs with the session's permissions and
 no sandbox: statements such as ``DROP`` or ``CREATE`` run immediately, so
 only trusted callers should reach this function.
 """
@@ -30,16 +31,17 @@ LIMIT :k
 """
 
 
-def register_views(spark: SparkSession, events: DataFrame, summary: DataFrame) -> None:
-    events.createOrReplaceTempView(EVENTS_VIEW)
-    summary.createOrReplaceTempView(SUMMARY_VIEW)
-
-
 def ask(spark: SparkSession, tables_dir: str, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
-    """Run caller SQL over the cleaned events and their session summary."""
-    events = cleaning.clean_events(read_shop_events(spark, tables_dir))
-    register_views(spark, events, sessions.session_summary(events))
-    return spark.sql(sql, args=args or {})
+    """Run caller SQL over the cleaned events and their session summary.
+
+    The summary is built only for SQL that names it.
+    """
+    own = spark.newSession()
+    events = cleaning.clean_events(read_shop_events(own, tables_dir))
+    events.createOrReplaceTempView(EVENTS_VIEW)
+    if SUMMARY_VIEW in sql.lower():
+        sessions.session_summary(events).createOrReplaceTempView(SUMMARY_VIEW)
+    return own.sql(sql, args=args or {})
 
 
 def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ class Topic:
     """Where messages are read from or sent to.
 
     ``kind`` is ``"kafka"`` (``servers`` and ``name`` name the broker and
-    topic; ``options`` pass through, e.g. ``maxOffsetsPerTrigger``) or
+    topic; ``options`` pass through, e.g. ``maxOffsetsPerTrigger`` or
+    ``kafka.security.protocol``) or
     ``"folder"`` (``path`` holds Parquet broker records; ``options`` pass
     through, e.g. ``maxFilesPerTrigger``).
     """
@@ -76,6 +77,7 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
+            .options(**topic.options)
         )
         return _from_kafka(reader.load())
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic.path)
@@ -95,6 +97,7 @@ def send(messages: DataFrame, topic: Topic, id_columns: list[str] | None = None)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
             .option("topic", topic.name)
+            .options(**topic.options)
             .save()
         )
         return

@@ -20,6 +20,20 @@ def test_components_follow_shared_sessions(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 7: 7, 8: 7, 9: 9}
 
 
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.createDataFrame([((i * 7919) % 1009, ((i + 1) * 7919) % 1009) for i in range(600)], "src long, dst long")
+    got = graphs.connected_components(edges).collect()
+    assert len(got) == 601 and {r.component_id for r in got} == {min(r.node for r in got)}
+    assert graphs.connected_components(edges.where("src = dst")).collect() == []
+
+
+def test_unconverged_ranks_are_an_error(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node long")
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError):
+        graphs.pagerank(nodes, edges, max_rounds=2)
+
+
 def test_pagerank_matches_dense_solution(spark):
     rows = [_ev("s", 0, 1), _ev("s", 1, 2), _ev("s", 2, 3), _ev("s", 3, 1), _ev("t", 0, 2),
             _ev("t", 1, 3), _ev("t", 2, 3), _ev("u", 0, 4), _ev("u", 1, 2), _ev("w", 0, 5)]
