@@ -27,7 +27,7 @@ MASK = (0, 1, 3, 6, 7)
 #: Words of a compared window, and how many of them have to agree.
 WINDOW, SIMILARITY = 13, 0.8
 #: Slots of the table per benchmark hash, slots marked for each, and largest table (as a power of two).
-SLOTS_PER_HASH, PROBES, MOST_SLOTS = 16, 4, 22
+SLOTS_PER_HASH, PROBES, MOST_SLOTS = 16, 2, 22
 
 
 def words(text: Column) -> Column:

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Prediction for a text without letters.
 UNDETERMINED = "und"
 #: Slots of the n-gram table and the longest n-gram.
-TABLE_BITS, LONGEST = 15, 3
+TABLE_BITS, LONGEST = 14, 3
 #: Labelled texts used for fitting, in all, and how many of them are landmarks.
-SAMPLE_ROWS, LANDMARKS = 2000, 400
+SAMPLE_ROWS, LANDMARKS = 2000, 300
 RIDGE = 1e-2
 #: Texts scored at once, and letters of one text hashed at once.
 BATCH, BLOCK = 128, 1 << 20
@@ -71,7 +71,8 @@ def _unpack(rows: list[bytes]) -> np.ndarray:
     """Presence vectors scaled to length one."""
     bits = np.unpackbits(np.frombuffer(b"".join(rows), dtype=np.uint8).reshape(len(rows), -1), axis=1)
     bits = bits.astype(np.float32)
-    return bits / np.sqrt(bits.sum(axis=1, keepdims=True))
+    bits /= np.sqrt(bits.sum(axis=1, keepdims=True))
+    return bits
 
 
 def _regress(packed: list[bytes], labels: list[str]) -> Model:
@@ -89,7 +90,7 @@ def _regress(packed: list[bytes], labels: list[str]) -> Model:
     wanted = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     ridge = RIDGE * len(labels) / LANDMARKS * np.eye(features.shape[1])
     solved = np.linalg.solve(features.T @ features + ridge, features.T @ wanted)
-    return Model(languages, (marks.T @ (basis @ solved)).astype(np.float32))
+    return Model(languages, marks.T @ (basis @ solved).astype(np.float32))
 
 
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
