@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from shopflow.runtime import checkpointed
 
-#: Undecided documents that meet in one group of the reduction tree.
-FAN = 64
+#: Undecided documents that meet in one group of the reduction tree; enough small ones to settle a large one.
+FAN = 1024
 #: ASCII whitespace, which separates words.
 SPACES = " \t\n\x0b\f\r"
 
