@@ -90,7 +90,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int, scale: int = 256) -> DataFr
     def dealt(df: DataFrame, into: int, other: int, own: str, met: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
         return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(into))).withColumn(
-            met, F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
+            met, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other - 1).cast("bigint")))
         )
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:

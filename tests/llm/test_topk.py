@@ -24,7 +24,12 @@ def test_matches_full_scan(spark, monkeypatch):
     rows += [(i, rows[i % 7][1], 1, "x") for i in range(400, 440)]
     rows += [(500, None, 1, "x"), (505, [None] * 6, 1, "x"), (510, [math.inf] * 6, 1, "x"), (515, [math.nan] * 6, 1, "x")]
     rows += [(520, [0.0] * 6, 1, "x"), (525, [1.0, 2.0], 1, "x"), (526, [1.0, 3.0], 1, "x"), (530, [], 1, "x"), (None, [1.0] * 6, 1, "x")]
-    got = {tuple(r) for r in topk.top_k(spark.createDataFrame(rows, SCHEMA), "vec_id % 5 = 0", 5).collect()}
+    # Blocks have to meet when they are spread over many partitions, too.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {tuple(r) for r in topk.top_k(spark.createDataFrame(rows, SCHEMA), "vec_id % 5 = 0", 5).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == _plain(rows, 5)
 
 
