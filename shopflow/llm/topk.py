@@ -46,26 +46,35 @@ def search_block(ids: np.ndarray, rows: np.ndarray, query_id: int, query: np.nda
 
     ``lists[d]`` holds row numbers in ascending order of component d.
     """
-    dims = np.flatnonzero(query)
     n = len(ids)
-    met = np.zeros(n, dtype=bool)
+    rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+    own = ids == query_id
+    met = own.copy()
     best_ids, best = np.empty(0, np.int64), np.empty(0, rows.dtype)
     depth, step = 0, FIRST_DEPTH
-    walk = np.where(query[dims, None] > 0, lists[dims, ::-1], lists[dims])
-    while depth < n:
+    while not met.all():
         to = min(n, depth + step)
         seen = np.zeros(n, dtype=bool)
-        seen[walk[:, depth:to]] = True
-        if not len(dims):
-            seen[:], to = True, n
-        new = np.flatnonzero(seen & ~met & (ids != query_id))
+        seen[lists[rising, n - to : n - depth]] = True
+        seen[lists[falling, depth:to]] = True
+        if to == n:
+            # Rows met in no list are left only where the query has no component but zero.
+            seen[:] = True
+        new = np.flatnonzero(seen & ~met)
         met |= seen
         found_ids, found = np.append(best_ids, ids[new]), np.append(best, rows[new] @ query)
+        if len(found) > k:
+            # Everything that ties with the k-th score stays until ids decide.
+            high = found >= np.partition(found, len(found) - k)[len(found) - k]
+            found_ids, found = found_ids[high], found[high]
         order = np.lexsort((found_ids, -found))[:k]
         best_ids, best = found_ids[order], found[order]
         depth, step = to, 2 * step
-        if len(dims) and len(best) == k and (rows[walk[:, depth - 1], dims] * query[dims]).sum() < best[-1]:
-            break
+        if len(best) == k:
+            bound = rows[lists[rising, n - depth], rising] @ query[rising]
+            bound += rows[lists[falling, depth - 1], falling] @ query[falling]
+            if bound < best[-1]:
+                break
     return best_ids, best
 
 
@@ -84,13 +93,21 @@ def top_k(vectors: DataFrame, is_query: str, k: int, scale: int = 256) -> DataFr
     """
     usable = quantised(vectors, scale).withColumn("_length", F.size("vector"))
     queries = usable.where(is_query)
-    n, n_queries = usable.agg(F.count(F.lit(1)), F.count_if(F.expr(is_query))).first()
+    n, n_queries = vectors.agg(F.count(F.lit(1)), F.count_if(F.expr(is_query))).first()
     blocks, query_blocks = n // CANDIDATE_ROWS + 1, n_queries // QUERY_ROWS + 1
 
+    keys = ["_length", "_block", "_query_block"]
+
     def dealt(df: DataFrame, into: int, other: int, own: str, met: str) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(into))).withColumn(
-            met, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other - 1).cast("bigint")))
+        """Each row in its own block, once for every block of the other side.
+
+        The search costs far more than its input's size suggests, so the
+        number of partitions follows the pairs of blocks.
+        """
+        return (
+            df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(into)))
+            .withColumn(met, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other - 1).cast("bigint"))))
+            .repartition(2 * blocks * query_blocks, *keys)
         )
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -108,7 +125,6 @@ def top_k(vectors: DataFrame, is_query: str, k: int, scale: int = 256) -> DataFr
                 out += [(query_id, i, int(s)) for i, s in zip(*found, strict=True)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    keys = ["_length", "_block", "_query_block"]
     met = (
         dealt(queries, query_blocks, blocks, "_query_block", "_block")
         .groupBy(*keys)
