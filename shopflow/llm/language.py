@@ -101,9 +101,15 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     letter teach nothing.  Without any usable row the model knows no
     language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("_hash")
+    )
+    # About twice the rows needed are left of a common language before they are ranked.
+    share = labelled.groupBy(F.col("lang").alias("_lang")).agg((F.lit(2.0 * sample_rows) / F.count(F.lit(1))).alias("_share"))
+    order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
     chosen = (
-        docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+        labelled.join(share, F.col("lang") == F.col("_lang"))
+        .where(F.col("_hash") / float(2**64) + 0.5 <= F.col("_share"))
         .select("doc_id", "lang", F.row_number().over(order).alias("_rank"))
         .where(F.col("_rank") <= sample_rows)
         .orderBy("_rank", "lang", "doc_id")
