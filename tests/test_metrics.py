@@ -84,3 +84,11 @@ def test_dashboard_figures_equal_separate_queries(spark):
     plan.collect()
     final = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_title_case_keeps_letters_that_would_grow(spark):
+    names = ["\u00dfab", "a\u0130B", "\u0130stanbul", "\ufb01ne"]
+    df = spark.createDataFrame([(n,) for n in names], "b string").select("b", title_case(F.col("b")).alias("t"))
+    rows = df.select("b", "t", title_case(F.col("t")).alias("again")).collect()
+    assert {r.b: r.t for r in rows} == dict(zip(names, ["\u00dfab", "A\u0130b", "\u0130stanbul", "\ufb01ne"], strict=True))
+    assert all(r.t == r.again for r in rows)
