@@ -122,15 +122,17 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
         found = [presence(t) for t in text]
         return pd.Series([None if p is None else np.packbits(p).tobytes() for p in found], dtype=object)
 
-    # The sample has a fixed bound, so it may go to every executor.
+    # The sample has a fixed bound, so it may go to every executor.  Texts without
+    # a letter go afterwards: Spark would move a filter below the join, and with
+    # it the n-grams of every document.
     rows = (
         docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
         .select("_rank", "lang", "doc_id", packed("text").alias("grams"))
-        .where(F.col("grams").isNotNull())
         .orderBy("_rank", "lang", "doc_id", "grams")
         .limit(sample_rows)
         .collect()
     )
+    rows = [r for r in rows if r.grams is not None]
     return _regress([bytes(r.grams) for r in rows], [r.lang for r in rows])
 
 
