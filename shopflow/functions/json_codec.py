@@ -4,7 +4,8 @@ A message value is one UTF-8 JSON object with the nine event keys.  Decoding
 is permissive: a value that is not one JSON object decodes to nine NULLs, a
 field of the wrong type becomes NULL on its own, unknown keys are ignored,
 and the bare ``NaN`` token is accepted (in a text field it reads as the
-quoted five-character marker, in ``price`` as the double NaN).
+quoted five-character marker, in ``price`` as the double NaN).  A number in a
+text field keeps its text as written.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowS
 _TYPED_SCHEMA = T.StructType(
     list(MESSAGE_EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
-# A shape-only schema: a text field accepts any JSON value, so the slot is set
-# only when the payload itself is not a JSON object.
-_SHAPE_SCHEMA = T.StructType(
-    [T.StructField("_unused", T.StringType(), True), T.StructField(_CORRUPT, T.StringType(), True)]
-)
+# A value is parsed as the first element of an array that ends with this mark.
+# Only a value that is one object, with nothing after it, leaves two elements.
+_END = "_end_of_value"
+_SHAPE_SCHEMA = T.ArrayType(T.StructType([T.StructField(_END, T.BooleanType(), True)]))
 
 ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 # Timestamps are written in UTC with all six fraction digits.
@@ -48,18 +48,42 @@ def value_text(value: Column) -> Column:
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one JSON object.
 
-    ``parsed`` is the typed parse of ``text``.  The shape-only parse runs just
-    for rows the typed parse flagged, which are few.
+    ``parsed`` is the typed parse of ``text``, which ignores what follows the
+    first object.  The shape-only parse runs just for rows that the typed parse
+    flagged or that hold more than one closing brace, which are few.
     """
-    shape_ok = F.from_json(text, _SHAPE_SCHEMA, _OPTIONS)[_CORRUPT].isNull()
+    shape = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), _SHAPE_SCHEMA, _OPTIONS)
+    alone = (F.size(shape) == 2) & F.get(shape, F.lit(0)).isNotNull() & F.get(shape, F.lit(1))[_END]
     return (
         text.isNotNull()
         & parsed.isNotNull()
         & text.rlike(r"\}\s*\z")
-        & F.when(parsed[_CORRUPT].isNull(), F.lit(True)).otherwise(shape_ok)
+        & F.when(parsed[_CORRUPT].isNull() & text.rlike(r"\A[^}]*\}\s*\z"), F.lit(True)).otherwise(
+            F.coalesce(alone, F.lit(False))
+        )
     )
 
 
+def _token(text: Column, name: str) -> Column:
+    """A field's number or bare word as written, empty for a quoted value.
+
+    Inside string values quotes are escaped, so the pattern can only match a key.
+    """
+    return F.regexp_extract(text, rf'"{name}"\s*:\s*([^\s",}}\[{{]+)', 1)
+
+
+def _as_written(value: Column, text: Column, name: str) -> Column:
+    """A text field; the parser shortens numbers with a fraction or exponent, such as 1.50."""
+    shortened = value.rlike(r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z") & value.rlike("[.eE]")
+    return F.when(shortened, F.coalesce(F.nullif(_token(text, name), F.lit("")), value)).otherwise(value)
+
+
+def _number(value: Column, text: Column, name: str) -> Column:
+    """A double field; the parser also reads quoted and bare words such as "NaN" and Infinity as numbers."""
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(odd, F.when(_token(text, name).rlike(r"\A(NaN\z|-?[0-9])"), value)).otherwise(value)
+
+
 def decode_event_frame(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """Columns ``keep`` plus the nine typed event fields and ``is_object``.
 
@@ -75,7 +99,7 @@ def decode_event_frame(df: DataFrame, text: Column, keep: list[str]) -> DataFram
     # The object test is computed once in its own projection; Catalyst does not
     # merge it into the next one, where it would be copied into every field.
     flagged = staged.select(
-        *keep, "_parsed", is_json_object(F.col("_text"), F.col("_parsed")).alias("is_object")
+        *keep, "_parsed", "_text", is_json_object(F.col("_text"), F.col("_parsed")).alias("is_object")
     )
     ok = F.col("is_object")
     fields = []
@@ -83,6 +107,10 @@ def decode_event_frame(df: DataFrame, text: Column, keep: list[str]) -> DataFram
         value = F.col("_parsed")[name]
         if name == "event_time":
             value = parse_event_time(value)
+        elif name == "price":
+            value = _number(value, F.col("_text"), name)
+        elif isinstance(MESSAGE_EVENT_SCHEMA[name].dataType, T.StringType):
+            value = _as_written(value, F.col("_text"), name)
         fields.append(F.when(ok, value).alias(name))
     return flagged.select(*keep, *fields, ok)
 

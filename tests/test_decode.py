@@ -56,6 +56,40 @@ def test_dirty_message_cases(spark):
     assert math.isnan(decode_messages(_messages(spark, [_with("price", "NaN")])).first().price)
 
 
+def test_values_keep_their_written_form(spark):
+    cases = [
+        ("price", '"NaN"', None),
+        ("price", '"Infinity"', None),
+        ("price", "Infinity", None),
+        ("price", "-Infinity", None),
+        ("price", "1e2", 100.0),
+        ("brand", "1.50", "1.50"),
+        ("brand", "-2.0e3", "-2.0e3"),
+        ("brand", "12345678901234567890123", "12345678901234567890123"),
+        ("brand", '"1.50"', "1.50"),
+        ("user_session", "7.10", "7.10"),
+    ]
+    decoded = decode_messages(_messages(spark, [_with(field, raw) for field, raw, _ in cases]))
+    rows = {r.msg_offset: r for r in decoded.collect()}
+    assert [rows[i][field] for i, (field, _, _) in enumerate(cases)] == [want for *_, want in cases]
+
+
+def test_text_beside_one_object_is_malformed(spark):
+    nested = BASE[:-1] + ', "extra": {"a": [{"b": "}"}]}}'
+    good = [BASE, nested, " " + BASE + "\n", _with("brand", '"a}b"'), _with("product_id", '{"a": 1}')]
+    bad = [
+        BASE + BASE,
+        BASE + " junk}",
+        BASE + "}",
+        BASE + "," + BASE,
+        BASE + "],[" + BASE,
+        nested + nested,
+        "{'brand':'a'}",
+    ]
+    found = {r.msg_value.decode() for r in malformed_messages(_messages(spark, good + bad)).collect()}
+    assert found == set(bad)
+
+
 def test_malformed_values(spark):
     values = [BASE, "", None, "null", "[" + BASE + "]", BASE[:40], "5", BASE + " x", "{}", b'{"brand": "a\xff"}']
     df = _messages(spark, values)
