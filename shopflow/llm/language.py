@@ -105,10 +105,17 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
         "doc_id", "lang", F.xxhash64("doc_id").alias("_hash")
     )
     # About twice the rows needed are left of a common language before they are ranked.
-    share = labelled.groupBy(F.col("lang").alias("_lang")).agg((F.lit(2.0 * sample_rows) / F.count(F.lit(1))).alias("_share"))
+    # No more than the first ``sample_rows`` languages can be in the sample, which
+    # bounds the table and lets rows be thinned out where they are read.
+    share = (
+        labelled.groupBy(F.col("lang").alias("_lang"))
+        .agg((F.lit(2.0 * sample_rows) / F.count(F.lit(1))).alias("_share"))
+        .orderBy("_lang")
+        .limit(sample_rows)
+    )
     order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
     chosen = (
-        labelled.join(share, F.col("lang") == F.col("_lang"))
+        labelled.join(F.broadcast(share), F.col("lang") == F.col("_lang"))
         .where(F.col("_hash") / float(2**64) + 0.5 <= F.col("_share"))
         .select("doc_id", "lang", F.row_number().over(order).alias("_rank"))
         .where(F.col("_rank") <= sample_rows)
