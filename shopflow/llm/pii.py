@@ -6,15 +6,21 @@ numbers: the two words before a seed are a context, and contexts that mostly
 introduce personal data introduce more of it.
 
 Contexts and the values found in them form a graph.  Scores move over it in
-rounds: a context scores by the mean of its values, a value that is no seed by
-the mean of its contexts.  Values in contexts that score high, and that several
-different seeds support, are reported as ``id``.  Texts are read once; the graph
-holds only values with digits and their contexts.
+rounds: a context scores by the mean over all places where its two words stand
+before another word, a value that is no seed by the mean of its contexts.  Other
+words score nothing, so common word pairs stay low however many seeds happen to
+follow them.  Values in contexts that score high, and that several different
+seeds support, are reported as ``id``.  Texts are read twice, for their values
+and to count word pairs; the graph holds only values with digits and their
+contexts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,6 +44,10 @@ WORD = re.compile(r"\w+")
 ROUNDS, LEAST_SCORE, LEAST_SEEDS = 3, 0.8, 3
 #: Characters before a value that are searched for its two context words.
 REACH = 80
+#: Different word pairs that are counted in memory before their counts are passed on.
+PAIRS_HELD = 200_000
+#: Bits that mark which word pairs may be contexts (8 MB at any size), and how many of them Spark keeps in one bitmap.
+MARKS, BITMAP = 1 << 26, 1 << 15
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -119,22 +129,75 @@ def values(text: str | None, found: list[tuple[int, int, int]]) -> list[tuple[in
     return [v for v in out if v[2]]
 
 
-def _good_contexts(edges: DataFrame) -> DataFrame:
-    """(context) that introduce personal data, from ``edges`` (context, value, seed)."""
-    edges = checkpointed(edges.groupBy("context", "value").agg(F.max("seed").alias("seed")))
-    score = edges.select("context", "value", "seed", F.col("seed").cast("double").alias("score"))
+def _marks(contexts: DataFrame) -> bytes:
+    """``MARKS`` bits, those at the checksums of ``contexts`` (context) set."""
+    bit = F.crc32(F.col("context").cast("binary")) % MARKS
+    marks = bytearray(MARKS // 8)
+    parts = contexts.groupBy(F.floor(bit / BITMAP).alias("part")).agg(F.bitmap_construct_agg(bit % BITMAP).alias("bits"))
+    for part, bits in parts.collect():
+        marks[part * BITMAP // 8 : (part + 1) * BITMAP // 8] = bits
+    return bytes(marks)
+
+
+def _pair_counter(marks: bytes) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Counts (context, places) of marked word pairs that stand before another word.
+
+    A pair may come several times, and some pairs may be marked by chance.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = WORD.findall(text)
+                for pair in map(" ".join, zip(words, words[1:-1], strict=False)):
+                    context = pair.lower()
+                    bit = crc32(context.encode()) % MARKS
+                    if marks[bit >> 3] >> (bit & 7) & 1:
+                        held[context] += 1
+                if len(held) >= PAIRS_HELD:
+                    yield pd.DataFrame({"context": list(held), "places": list(held.values())})
+                    held.clear()
+        if held:
+            yield pd.DataFrame({"context": list(held), "places": list(held.values())})
+
+    return count
+
+
+def _good_contexts(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """(context) that introduce personal data, from ``found`` (context, value, seed) in ``texts`` (text)."""
+    edges = checkpointed(
+        found.groupBy("context", "value").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("times"))
+    )
+    contexts = checkpointed(edges.groupBy("context").agg(F.sum("times").alias("_times")))
+    pairs = (
+        texts.where("text IS NOT NULL")
+        .mapInPandas(_pair_counter(_marks(contexts)), "context string, places bigint")
+        .groupBy("context")
+        .agg(F.sum("places").alias("places"))
+    )
+    # A value that starts within a word has a context that may be no pair of whole words.
+    places = checkpointed(
+        contexts.join(pairs, "context", "left").select("context", F.greatest("places", "_times").alias("places"))
+    )
+    score = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        # One more value that is no seed is assumed, so that few values can't make a context certain.
+        # Half a place without personal data is added, so that few places can't make a context certain.
         contexts = checkpointed(
-            score.groupBy("context").agg(
-                (F.sum("score") / (F.count(F.lit(1)) + 0.5)).alias("context_score"), F.count_if("seed").alias("seeds")
-            )
+            score.groupBy("context")
+            .agg(F.sum(F.col("score") * F.col("times")).alias("_sum"), F.count_if("seed").alias("seeds"))
+            .join(places, "context")
+            .select("context", (F.col("_sum") / (F.col("places") + 0.5)).alias("context_score"), "seeds")
         )
         others = (
             edges.where("NOT seed").join(contexts, "context").groupBy("value").agg(F.avg("context_score").alias("mean"))
         )
         score = edges.join(checkpointed(others), "value", "left").select(
-            "context", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))).alias("score")
+            "context",
+            "value",
+            "seed",
+            "times",
+            F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))).alias("score"),
         )
     return contexts.where((F.col("context_score") >= LEAST_SCORE) & (F.col("seeds") >= LEAST_SEEDS)).select("context")
 
@@ -167,7 +230,9 @@ def find_pii(docs: DataFrame) -> DataFrame:
         )
     )
     places = marked.select("_row", F.explode("around").alias("_v")).select("_row", "_v.*")
-    good = checkpointed(_good_contexts(places.select("context", F.xxhash64("value").alias("value"), "seed")))
+    good = checkpointed(
+        _good_contexts(places.select("context", F.xxhash64("value").alias("value"), "seed"), docs.select("text"))
+    )
     more = (
         places.where("NOT seed")
         .join(good, "context")
