@@ -1,8 +1,9 @@
-"""Secrets in texts, judged by how many owners share them.
+"""Secrets in texts, judged by how many repositories and owners share them.
 
-A credential that many owners carry is an example copied from documentation;
-one that only a single owner has looks live.  Every candidate is hashed, and
-hashes are counted over the whole corpus by distinct repositories and owners.
+A credential that many repositories or many owners carry is an example copied
+from documentation; one that only few have looks live, even if a mirror or a
+near copy took it to another owner.  Every candidate is hashed, and hashes are
+counted over the whole corpus by distinct repositories and owners.
 
 Candidates are assignments to names such as ``password``, access key ids and
 long hexadecimal numbers, which are always reported, and other long mixed
@@ -31,8 +32,9 @@ KINDS = {
 }
 #: Kinds that are reported only where they look live.
 EXTRA = ("opaque",)
-#: A candidate with more owners than this is a copied example.
-LIVE_OWNERS = 1
+#: A candidate with more repositories or more owners than this is a copied example.  Owners
+#: act on their own, so fewer of them are enough; one owner may mirror a live secret several times.
+LIVE_REPOSITORIES, LIVE_OWNERS = 20, 10
 
 
 def _matches(text: Column, kind: str, rank: int) -> Column:
@@ -86,9 +88,9 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     ``repository`` and ``owner`` name the columns that tell where a text comes
     from.  ``base`` holds the spans of all kinds but ``opaque``, ``spans``
-    those and the opaque strings that look live.  A secret looks live if no
-    more than one owner has it; a NULL owner or repository is one like any
-    other.  ``n_live`` and ``n_copied`` count the document's spans of each
+    those and the opaque strings that look live.  A secret looks live if at most
+    ``LIVE_REPOSITORIES`` repositories and ``LIVE_OWNERS`` owners have it; a NULL
+    owner or repository is one like any other.  ``n_live`` and ``n_copied`` count the document's spans of each
     sort.  Offsets count code points, ends are exclusive.  NULL and empty
     texts have no spans.  Other columns are ignored.
     """
@@ -121,7 +123,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         .groupBy("secret")
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    live = F.col("owners") <= LIVE_OWNERS
+    live = (F.col("repositories") <= LIVE_REPOSITORIES) & (F.col("owners") <= LIVE_OWNERS)
     judged = (
         places.select("_row", "_span", "secret")
         .distinct()
