@@ -191,15 +191,15 @@ def cycling_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: DataFrame, max_repeat: int = 3, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
+    """The rows of ``docs``, each as often as the mix takes it, with or without a doc_id."""
     copies = (
         mix_copies(docs, weights, max_repeat, seed)
-        .where("copies > 0 AND doc_id IS NOT NULL")
+        .where("copies > 0")
         .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
         .distinct()
     )
     return (
-        docs.join(copies, (F.col("doc_id") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
         .select(*docs.columns)
     )

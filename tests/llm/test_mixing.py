@@ -83,3 +83,12 @@ def test_mix_repeats_rows_and_keeps_columns(spark):
     assert mixing.mix(docs.limit(0), weights).collect() == []
     twice = docs.unionByName(docs).unionByName(docs.select(F.lit(None).cast("bigint").alias("doc_id"), *docs.columns[1:]))
     assert mixing.mix(twice, weights).count() > 0
+
+
+def test_rows_without_id_are_taken_by_the_whole_part_of_their_rate(spark):
+    rows = [(None, "one two", "a", 1, "x", 1)] * 10 + [(None, "one two", "b", 1, "x", 1)] * 10
+    rows += [(i, "one two", "b", 1, "x", 1) for i in range(20)]
+    # 80 words: source a takes 50 of its 20 words (rate 2.5), source b 30 of its 60 (rate 0.5).
+    weights = spark.createDataFrame([("a", 5), ("b", 3)], "source string, weight int")
+    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA), weights).where("doc_id IS NULL")
+    assert Counter(r.source for r in mixed.collect()) == {"a": 20}
