@@ -64,12 +64,26 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
+def _top_level(text: Column) -> Column:
+    """A JSON object's text without its braces and without what nested objects and arrays hold."""
+    pieces = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]]|[^"{}\[\]]+'), F.lit(0))
+
+    def step(state: Column, piece: Column) -> Column:
+        turn = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        kept = F.when((turn == 0) & (state["depth"] == 1), F.concat(state["text"], piece)).otherwise(state["text"])
+        return F.struct((state["depth"] + turn).alias("depth"), kept.alias("text"))
+
+    flat = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), step)["text"]
+    return F.when(text.rlike(r"(?s)\A[^{\[]*\{.*[{\[]"), flat).otherwise(text)
+
+
 def _token(text: Column, name: str) -> Column:
     """A field's number or bare word as written, empty for a quoted value.
 
-    Inside string values quotes are escaped, so the pattern can only match a key.
+    Inside string values quotes are escaped, so the pattern can only match a
+    key.  Of a repeated key the last one counts, as for the parser.
     """
-    return F.regexp_extract(text, rf'"{name}"\s*:\s*([^\s",}}\[{{]+)', 1)
+    return F.regexp_extract(_top_level(text), rf'(?s)\A.*"{name}"\s*:\s*([^\s",}}\[{{]*)', 1)
 
 
 def _as_written(value: Column, text: Column, name: str) -> Column:

@@ -56,6 +56,21 @@ def test_dirty_message_cases(spark):
     assert math.isnan(decode_messages(_messages(spark, [_with("price", "NaN")])).first().price)
 
 
+def test_fields_are_read_at_the_top_level_only(spark):
+    cases = [
+        ('{"meta":{"brand":1.50},"brand":2.50}', "2.50", None),
+        ('{"brand":2.50,"meta":{"brand":1.50}}', "2.50", None),
+        ('{"meta":[{"brand":1.50,"x":"}\\"{"}],"brand":2.50,"price":NaN}', "2.50", "nan"),
+        ('{"meta":{"price":1},"price":"NaN","brand":"a {1.50}"}', "a {1.50}", None),
+        ('{"brand":1.50,"brand":2.50}', "2.50", None),
+        ('{"brand":1.50,"brand":"2.5"}', "2.5", None),
+        ('{"meta":{"brand":1.50},"brand":"2.50"}', "2.50", None),
+        ('{"meta":{"price":NaN},"price":Infinity,"brand":1e3}', "1e3", None),
+    ]
+    rows = decode_messages(_messages(spark, [c[0] for c in cases])).orderBy("msg_offset").collect()
+    assert [(r.brand, None if r.price is None else str(r.price)) for r in rows] == [c[1:] for c in cases]
+
+
 def test_values_keep_their_written_form(spark):
     cases = [
         ("price", '"NaN"', None),
