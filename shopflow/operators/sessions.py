@@ -254,24 +254,44 @@ def gap_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     )
 
 
-def summary_rows_for(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Summary rows recomputed for the given session ids from their events."""
-    touched = events.join(sessions, "user_session", "left_semi")
-    return session_summary(touched)
+def _stored_totals(summary: DataFrame) -> DataFrame:
+    """Each session's totals, which are equal in all of its summary rows."""
+    names = ["total_events", "has_cart_event", "has_purchase_event"]
+    return summary.groupBy("user_session").agg(*[F.max(n).alias(n) for n in names])
 
 
-def merge_session_summary(stored: DataFrame, all_events: DataFrame, new_events: DataFrame) -> DataFrame:
+def merge_session_summary(stored: DataFrame, new_events: DataFrame) -> DataFrame:
     """The stored summary after merging in newly arrived events.
 
-    Only sessions touched by a new event are recomputed, from all of their
-    events (old and new); every row of an untouched session is kept as
-    stored.  Rows of other users of a touched session are recomputed too,
-    since their session totals change.
+    A summary row combines with the summary of later events: bounds widen,
+    counts add up and flags stay set.  So only the new events are read, and of
+    the stored rows only those of sessions that the new events touch change,
+    which includes rows of a session's other users.  The same events must not
+    be merged twice.
     """
-    touched = new_events.where(F.col("user_session").isNotNull()).select("user_session").distinct()
-    recomputed = summary_rows_for(touched, all_events)
-    kept = stored.join(touched, "user_session", "left_anti")
-    return kept.select(*SUMMARY_COLUMNS).unionByName(recomputed.select(*SUMMARY_COLUMNS))
+    batch = checkpointed(session_summary(new_events).select(*SUMMARY_COLUMNS))
+    added = checkpointed(_stored_totals(batch))
+    touched = stored.join(added, "user_session", "left_semi")
+    totals = checkpointed(
+        added.unionByName(_stored_totals(touched))
+        .groupBy("user_session")
+        .agg(
+            F.sum("total_events").alias("total_events"),
+            F.max("has_cart_event").alias("has_cart_event"),
+            F.max("has_purchase_event").alias("has_purchase_event"),
+        )
+    )
+    bounds = ["user_session", "user_id", "session_start", "session_end"]
+    changed = (
+        touched.select(*bounds)
+        .unionByName(batch.select(*bounds))
+        .groupBy("user_session", "user_id")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
+        .join(totals, "user_session")
+        .withColumn("session_duration_minutes", minutes_between(F.col("session_start"), F.col("session_end")))
+    )
+    kept = stored.join(added, "user_session", "left_anti")
+    return kept.select(*SUMMARY_COLUMNS).unionByName(changed.select(*SUMMARY_COLUMNS))
 
 
 # Reference queries for DuckDB over ``shop_events``.  The summary is written

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import metrics, sessions
 from shopflow.runtime import new_work_dir
 from shopflow.sources.messages import Topic
-from shopflow.sources.sinks import write_and_read
+from shopflow.sources.stored import StoredTable
 from shopflow.streaming import ingest
 from shopflow.plans.streams import message_topic
 
@@ -25,7 +25,7 @@ def refresh(spark: SparkSession, topic: Topic, events_path: str, checkpoint: str
     """Run one refresh against an events table and its ingest checkpoint."""
     ingest.run_until_done(ingest.start_ingest(spark, topic, events_path, checkpoint))
     events = spark.read.parquet(events_path)
-    summary = write_and_read(sessions.session_summary(events), summary_path)
+    summary = StoredTable(spark, summary_path).replace(sessions.session_summary(events))
     return metrics.dashboard_figures(events, summary)
 
 

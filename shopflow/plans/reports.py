@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import behaviour, cleaning, graphs, metrics, models, sessions, sketches
-from shopflow.runtime import new_work_dir
+from shopflow.runtime import new_work_dir, stored_path
 from shopflow.sources.sinks import write_and_read
+from shopflow.sources.stored import StoredTable
 from shopflow.sources.tables import read_shop_events
 
 
@@ -34,8 +35,8 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the session summary and replace the stored summary table with it."""
-    return write_and_read(summary(spark, tables_dir), new_work_dir(spark, "user-session-summary"))
+    """Build the session summary and replace the folder's stored summary table with it."""
+    return StoredTable(spark, stored_path(spark, tables_dir, "user-session-summary")).replace(summary(spark, tables_dir))
 
 
 def session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,15 +241,3 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.user_segments(cleaned(spark, tables_dir))
-
-
-def upsert_session_summary(stored: DataFrame, events: DataFrame, new_events: DataFrame, out_path: str) -> DataFrame:
-    """Merge newly arrived events into a stored summary; write and return the result.
-
-    ``events`` is the events table after the new rows were appended.  Only
-    sessions touched by ``new_events`` are recomputed; the merged table is
-    written as a new version at ``out_path`` (the stored table is never
-    overwritten while it is being read).
-    """
-    merged = sessions.merge_session_summary(stored, events, new_events)
-    return write_and_read(merged, out_path)

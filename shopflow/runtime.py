@@ -9,6 +9,7 @@ laptops work unchanged.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -98,6 +99,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a table derived from ``tables_dir`` is kept, the same on every run."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return _join(checkpoint_root(spark), f"{name}-{source}")
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

@@ -102,6 +102,6 @@ def test_merge_equals_rebuild(spark, session_events):
     old = session_events.where(F.col("event_time").isNull() | (F.col("event_time") < F.lit(ts("00:30:00"))))
     new = session_events.subtract(old)
     stored = sessions.session_summary(old)
-    merged = sessions.merge_session_summary(stored, old.unionByName(new), new)
+    merged = sessions.merge_session_summary(stored, new)
     full = sessions.session_summary(session_events)
     assert sorted(merged.collect(), key=repr) == sorted(full.collect(), key=repr)
