@@ -15,6 +15,7 @@ from shopflow.functions.timeparse import event_date, hour_of_day, minutes_betwee
 from shopflow.operators.cleaning import CLEAN_EVENTS_CTE
 from shopflow.operators.metrics import CART, PURCHASE, VIEW
 from shopflow.operators.sessions import SESSION_SUMMARY_CTE, session_totals
+from shopflow.operators.steps import steps_in_order
 
 
 def _is_type(name: str) -> Column:
@@ -61,36 +62,13 @@ def session_funnel(events: DataFrame) -> DataFrame:
     """Sessions reaching view, cart and purchase, and those passing them in order.
 
     A session passes in order when it has a view at t1, a cart at t2 >= t1 and
-    a purchase at t3 >= t2.  With v the first view time and c the first cart
-    at or after v, that holds exactly when the last purchase is at or after c.
-    Per-session aggregates come from a partial aggregate; only cart rows are
-    joined to their session's first view time (a skewed session is split by
-    adaptive execution).
+    a purchase at t3 >= t2.
     """
-    keyed = events.where(F.col("user_session").isNotNull())
-    timed = F.col("event_time").isNotNull()
-    per_session = keyed.groupBy("user_session").agg(
-        (F.count_if(_is_type(VIEW)) > 0).alias("has_view"),
-        (F.count_if(_is_type(CART)) > 0).alias("has_cart"),
-        (F.count_if(_is_type(PURCHASE)) > 0).alias("has_purchase"),
-        F.min(F.when(_is_type(VIEW), F.col("event_time"))).alias("first_view"),
-        F.max(F.when(_is_type(PURCHASE), F.col("event_time"))).alias("last_purchase"),
-    )
-    carts = keyed.where(_is_type(CART) & timed).select("user_session", "event_time")
-    first_cart_after_view = (
-        carts.join(per_session.where(F.col("first_view").isNotNull()).select("user_session", "first_view"), "user_session")
-        .where(F.col("event_time") >= F.col("first_view"))
-        .groupBy("user_session")
-        .agg(F.min("event_time").alias("cart_after_view"))
-    )
-    joined = per_session.join(first_cart_after_view, "user_session", "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("has_view")).alias("with_view"),
-        F.count_if(F.col("has_cart")).alias("with_cart"),
-        F.count_if(F.col("has_purchase")).alias("with_purchase"),
-        F.count_if(F.col("last_purchase") >= F.col("cart_after_view")).alias("ordered_funnel"),
-    )
+    names = ["sessions", "with_view", "with_cart", "with_purchase", "ordered_funnel"]
+    per_session = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(*_type_counts())
+    reached = per_session.agg(F.count(F.lit(1)), *[F.count_if(F.col(c) > 0) for c in ("views", "carts", "purchases")], F.lit(0))
+    in_order = steps_in_order(events, ["user_session"]).agg(*[F.lit(0)] * 4, F.count_if(F.size("times") == 3))
+    return reached.toDF(*names).union(in_order.toDF(*names)).agg(*[F.sum(n).alias(n) for n in names])
 
 
 def cart_abandonment(events: DataFrame) -> DataFrame:
@@ -288,26 +266,12 @@ def category_price_stats(events: DataFrame) -> DataFrame:
 
 def time_to_purchase(events: DataFrame) -> DataFrame:
     """Minutes from a session's first cart to its first purchase at or after it."""
-    keyed = events.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
-    first_cart = (
-        keyed.where(_is_type(CART))
-        .groupBy("user_session")
-        .agg(F.min("event_time").alias("first_cart_time"))
-    )
-    purchase_times = keyed.where(_is_type(PURCHASE)).select("user_session", "event_time").distinct()
-    return (
-        purchase_times.join(first_cart, "user_session")
-        .where(F.col("event_time") >= F.col("first_cart_time"))
-        .groupBy("user_session", "first_cart_time")
-        .agg(F.min("event_time").alias("first_purchase_time"))
-        .select(
-            "user_session",
-            "first_cart_time",
-            "first_purchase_time",
-            minutes_between(F.col("first_cart_time"), F.col("first_purchase_time")).alias(
-                "minutes_to_purchase"
-            ),
-        )
+    cart, purchase = F.col("times")[0], F.col("times")[1]
+    return steps_in_order(events, ["user_session"], (CART, PURCHASE)).where(F.size("times") == 2).select(
+        "user_session",
+        cart.alias("first_cart_time"),
+        purchase.alias("first_purchase_time"),
+        minutes_between(cart, purchase).alias("minutes_to_purchase"),
     )
 
 

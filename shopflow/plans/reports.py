@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import behaviour, cleaning, graphs, metrics, models, sessions, sketches
+from shopflow.operators import behaviour, cleaning, graphs, metrics, models, sessions, sketches, steps
 from shopflow.runtime import new_work_dir, stored_path
 from shopflow.sources.sinks import write_and_read
 from shopflow.sources.stored import StoredTable
@@ -135,6 +135,10 @@ def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.session_funnel(cleaned(spark, tables_dir))
 
 
+def brand_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.brand_funnel_by_day(cleaned(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.cart_abandonment(cleaned(spark, tables_dir))
 
