@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.spans import SPAN_TYPE
+from shopflow.llm.spans import SPAN_TYPE, sums_before
 from shopflow.runtime import checkpointed
 
 #: Pattern of each kind, the group that holds the secret, and its least length.
@@ -32,10 +32,6 @@ KINDS = {
 }
 #: Kinds that are reported only where they look live.
 EXTRA = ("opaque",)
-#: A candidate with more repositories or more owners than this is a copied example.  Owners
-#: act on their own, so fewer of them are enough; one owner may mirror a live secret several times.
-LIVE_REPOSITORIES, LIVE_OWNERS = 20, 10
-
 
 def _matches(text: Column, kind: str, rank: int) -> Column:
     """Leftmost non-overlapping matches of one kind as (start, rank, end, kind, secret)."""
@@ -45,17 +41,14 @@ def _matches(text: Column, kind: str, rank: int) -> Column:
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit")
     )
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        return F.struct(
-            end.alias("at"), F.concat(state["out"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit")))).alias("out")
-        )
+    pairs = F.filter(pairs, lambda p: p["hit"].isNotNull())
+    before = sums_before(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["hit"])))
+
+    def place(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.length(pair["hit"])).alias("end"), pair["hit"].alias("hit"))
 
-    none = F.array().cast("array<struct<start:int,end:int,hit:string>>")
-    placed = F.aggregate(
-        F.filter(pairs, lambda p: p["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("out")), step
-    )["out"]
+    placed = F.zip_with(pairs, before, place)
 
     def secret(hit: Column) -> Column:
         return F.regexp_extract(hit, pattern, group) if group else hit
@@ -83,16 +76,22 @@ def _matches(text: Column, kind: str, rank: int) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", most_repositories: int = 20, most_owners: int = 10
+) -> DataFrame:
     """(doc_id, base, spans, n_live, n_copied) for every row of ``docs`` (doc_id, text, ...).
 
     ``repository`` and ``owner`` name the columns that tell where a text comes
     from.  ``base`` holds the spans of all kinds but ``opaque``, ``spans``
     those and the opaque strings that look live.  A secret looks live if at most
-    ``LIVE_REPOSITORIES`` repositories and ``LIVE_OWNERS`` owners have it; a NULL
-    owner or repository is one like any other.  ``n_live`` and ``n_copied`` count the document's spans of each
+    ``most_repositories`` repositories and ``most_owners`` owners have it; a NULL
+    owner or repository is one like any other.  Owners act on their own, so
+    fewer of them are enough, while one owner may mirror a live secret.  Both are
+    absolute numbers: in a larger corpus the same secret may turn out to be
+    copied, so choose them for the corpus.  ``n_live`` and ``n_copied`` count the document's spans of each
     sort.  Offsets count code points, ends are exclusive.  NULL and empty
-    texts have no spans.  Other columns are ignored.
+    texts have no spans.  Repeated rows each keep their spans and count once as
+    holders of a secret.  Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     marked = checkpointed(
@@ -123,7 +122,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         .groupBy("secret")
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    live = (F.col("repositories") <= LIVE_REPOSITORIES) & (F.col("owners") <= LIVE_OWNERS)
+    live = (F.col("repositories") <= most_repositories) & (F.col("owners") <= most_owners)
     judged = (
         places.select("_row", "_span", "secret")
         .distinct()

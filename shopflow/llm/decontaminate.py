@@ -10,9 +10,10 @@ The mask below needs no second one: whichever two of 13 words are replaced, it
 fits somewhere in the window without touching them.  (Hits come from all
 places of a text, so no such window is missed.)
 
-Documents are read once and never shuffled as a whole.  A table of the
-benchmark's hashes, of bounded size, drops nearly all places that can't match;
-what is left is joined exactly.  Everything is Spark expressions.
+Documents are never shuffled as a whole.  A table of the benchmark's hashes drops
+nearly all places that can't match; what is left is joined exactly.  The table
+holds about 130,000 hashes, and a larger benchmark takes a pass over the documents
+for each of so many.  Everything is Spark expressions.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 MASK = (0, 1, 3, 6, 7)
 #: Words of a compared window, and how many of them have to agree.
 WINDOW, SIMILARITY = 13, 0.8
-#: Slots of the table per benchmark hash, slots marked for each, and largest table (as a power of two).
-SLOTS_PER_HASH, PROBES, MOST_SLOTS = 16, 2, 22
+#: Slots of the table per benchmark hash, slots marked for each, and hashes of one pass over the documents.
+SLOTS_PER_HASH, PROBES, PASS_HASHES = 16, 2, 1 << 17
 
 
 def words(text: Column) -> Column:
@@ -62,8 +63,7 @@ def _around(of: Column, at: Column) -> Column:
 
 def _slot_table(hashes: DataFrame) -> bytes:
     """A byte per slot, 1 where a hash of ``hashes`` (seed) has one of its ``PROBES`` slots."""
-    n = hashes.count()
-    table = bytearray(1 << min(MOST_SLOTS, (n * SLOTS_PER_HASH).bit_length() + 1))
+    table = bytearray(2 << (hashes.count() * SLOTS_PER_HASH).bit_length())
     slots = F.explode(F.array(*[_slot(F.col("seed"), i, len(table)) for i in range(PROBES)]))
     for row in hashes.select(slots.alias("slot")).distinct().toLocalIterator():
         table[row.slot] = 1
@@ -75,6 +75,30 @@ def _slot(seed: Column, i: int, slots: int) -> Column:
     return F.shiftrightunsigned(seed, 13 * i).bitwiseAND(F.lit(slots - 1)).cast("int")
 
 
+def _hits(texts: DataFrame, seeds: DataFrame, number: int, passes: int) -> DataFrame:
+    """(doc_id, at, seed, ours): places that may hold one of this pass's share of ``seeds``."""
+    ours = F.col("_words")
+
+    def due(seed: Column) -> Column:
+        return F.pmod(seed, F.lit(passes)) == number
+
+    table = _slot_table(seeds.where(due(F.col("seed"))))
+
+    def may_match(at: Column) -> Column:
+        seed = _seed(ours, at)
+        tests = [F.substring(F.lit(table), _slot(seed, i, len(table)) + 1, F.lit(1)) == F.lit(b"\x01") for i in range(PROBES)]
+        return reduce(lambda a, b: a & b, tests if passes == 1 else [*tests, due(seed)])
+
+    def hit(at: Column) -> Column:
+        return F.struct(at.alias("at"), _seed(ours, at).alias("seed"), _around(ours, at).alias("ours"))
+
+    return (
+        texts.select("doc_id", _once(F.transform(F.filter(_places(ours), may_match), hit)).alias("_hits"))
+        .select("doc_id", F.explode("_hits").alias("_hit"))
+        .select("doc_id", "_hit.*")
+    )
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, agreeing, first_word): documents that hold text of a benchmark item.
 
@@ -92,24 +116,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("item_id", _seed(item, F.col("_at")).alias("seed"), _around(item, F.col("_at")).alias("_theirs"))
         .distinct()
     )
-    table = _slot_table(known.select("seed").distinct())
-
-    def may_match(at: Column) -> Column:
-        seed = _seed(F.col("_words"), at)
-        tests = [F.substring(F.lit(table), _slot(seed, i, len(table)) + 1, F.lit(1)) == F.lit(b"\x01") for i in range(PROBES)]
-        return reduce(lambda a, b: a & b, tests)
-
-    def hit(at: Column) -> Column:
-        ours = F.col("_words")
-        return F.struct(at.alias("at"), _seed(ours, at).alias("seed"), _around(ours, at).alias("ours"))
-
-    hits = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", _once(words(F.col("text"))).alias("_words"))
-        .select("doc_id", _once(F.transform(F.filter(_places(F.col("_words")), may_match), hit)).alias("_hits"))
-        .select("doc_id", F.explode("_hits").alias("_hit"))
-        .select("doc_id", "_hit.*")
-    )
+    seeds = known.select("seed").distinct()
+    passes = seeds.count() // PASS_HASHES + 1
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _once(words(F.col("text"))).alias("_words"))
+    hits = reduce(DataFrame.union, [_hits(texts, seeds, i, passes) for i in range(passes)])
     same = F.zip_with("ours", "_theirs", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     first_window = F.sequence(F.lit(1), F.lit(WINDOW - MASK[-1]))
     agreeing = F.array_max(
@@ -128,6 +138,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark text (see ``contaminated``)."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark text (see ``contaminated``).
+
+    Every row is judged by its own text, also if it has no doc_id or shares it.
+    """
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = contaminated(docs.select(row.alias("doc_id"), "text"), benchmark).select("doc_id.*").distinct()
+    found = found.select(F.col("id").alias("_found_id"), F.col("text").alias("_found_text"))
+    rows = docs.select(F.struct("*").alias("_row"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_found_id")) & (F.xxhash64("_row.text") == F.col("_found_text"))
+    return rows.join(found, same, "left_anti").select("_row.*")

@@ -15,11 +15,12 @@ column per language; a batch of texts is scored by one product with it.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Prediction for a text without letters.
@@ -32,6 +33,7 @@ RIDGE = 1e-2
 #: Texts scored at once, and letters of one text hashed at once.
 BATCH, BLOCK = 128, 1 << 20
 
+#: Runs of letters, which may also hold signs such as fractions.
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -49,6 +51,7 @@ def presence(text: str | None) -> np.ndarray | None:
     Letters are in lower case and words are parted by single spaces.
     """
     words = LETTERS.findall((text or "").lower())
+    words = [w for w in (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words) if w]
     if not words:
         return None
     letters = f" {' '.join(words)} "
@@ -133,7 +136,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     # a letter go afterwards: Spark would move a filter below the join, and with
     # it the n-grams of every document.
     rows = (
-        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+        docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
         .select("_rank", "lang", "doc_id", packed("text").alias("grams"))
         .orderBy("_rank", "lang", "doc_id", "grams")
         .limit(sample_rows)
@@ -143,13 +146,8 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     return _regress([bytes(r.grams) for r in rows], [r.lang for r in rows])
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` with ``lang_pred`` and ``score`` (0 to 1), read from ``text`` alone.
-
-    Texts that are NULL or have no letter get ``und`` and score 0, as do all
-    texts if the model knows no language.  Columns named ``lang_pred`` or
-    ``score`` in ``docs`` are replaced.
-    """
+def classifier(model: Model) -> Callable[[str], Column]:
+    """A function of a text column that gives (lang_pred, score)."""
     languages, weights = model.languages, model.weights
 
     @F.pandas_udf("lang_pred string, score double")
@@ -165,5 +163,15 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                     scores[at] = min(1.0, max(0.0, (float(row.max()) + 1) / 2))
         return pd.DataFrame({"lang_pred": labels, "score": scores})
 
+    return classify
+
+
+def predict(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` with ``lang_pred`` and ``score`` (0 to 1), read from ``text`` alone.
+
+    Texts that are NULL or have no letter get ``und`` and score 0, as do all
+    texts if the model knows no language.  Columns named ``lang_pred`` or
+    ``score`` in ``docs`` are replaced.
+    """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*names, classify("text").alias("_found")).select(*names, "_found.lang_pred", "_found.score")
+    return docs.select(*names, classifier(model)("text").alias("_found")).select(*names, "_found.lang_pred", "_found.score")

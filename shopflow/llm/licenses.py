@@ -25,7 +25,8 @@ MARKUP = re.compile(rb"[\[\]]|\{[0-9]+\}|[0-9a-z\x80-\xff]+")
 #: Short names by which texts refer to a license.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices and grants of common licenses: (template, label).
+#: Notices and grants of common licenses: (template, label).  A text with only the opening of a
+#: license may go on with other conditions, so openings have labels of their own.
 TEMPLATES = [
     ("licensed under [the] [creative commons] cc by [4 0] [license]", "cc-by"),
     ("licensed under [the] [creative commons] cc by sa [4 0] [license]", "cc-by-sa"),
@@ -34,6 +35,18 @@ TEMPLATES = [
         "permission is hereby granted free of charge to any person obtaining a copy of {12} to deal in {3} without"
         " restriction including without limitation the rights to use copy modify merge publish distribute sublicense"
         " and or sell copies of",
+        "mit-opening",
+    ),
+    (
+        "permission is hereby granted free of charge to any person obtaining a copy of {12} to deal in {3} without"
+        " restriction including without limitation the rights to use copy modify merge publish distribute sublicense"
+        " and or sell copies of {3} and to permit persons to whom {3} is furnished to do so subject to the following"
+        " conditions the above copyright notice and this permission notice [including the next paragraph] shall be"
+        " included in all copies or substantial portions of {3} {3} is provided as is without warranty of any kind"
+        " express or implied including but not limited to the warranties of merchantability fitness for a particular"
+        " purpose and noninfringement in no event shall {8} be liable for any claim damages or other liability whether"
+        " in an action of contract tort or otherwise arising from out of or in connection with {3} or the use or other"
+        " dealings in",
         "mit",
     ),
     (
@@ -44,6 +57,22 @@ TEMPLATES = [
     (
         "redistribution and use in source and binary forms with or without modification are permitted provided that"
         " the following conditions are met",
+        "bsd-opening",
+    ),
+    (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that"
+        " the following conditions are met [1] redistributions of source code must retain the above copyright notice"
+        " this list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the"
+        " above copyright notice this list of conditions and the following disclaimer in the documentation and or"
+        " other materials provided with the distribution [[3] neither the name of {12} may be used to endorse or"
+        " promote products derived from this software without specific prior written permission] this software is"
+        " provided by {8} as is and any express or implied warranties including but not limited to the implied"
+        " warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {8} be"
+        " liable for any direct indirect incidental special exemplary or consequential damages including but not"
+        " limited to procurement of substitute goods or services loss of use data or profits or business interruption"
+        " however caused and on any theory of liability whether in contract strict liability or tort including"
+        " negligence or otherwise arising in any way out of the use of this software even if advised of the"
+        " possibility of such damage",
         "bsd",
     ),
     ("licensed under the apache license version 2 0 [the license]", "apache-2.0"),
@@ -147,7 +176,8 @@ def find_licenses(
     words counted from 0 and the end exclusive; ``named`` tells short names
     (``phrases``) from template matches, of which only the longest from each
     word count.  Matches may overlap.  NULL and empty
-    texts have no words and no places.  Other columns are ignored.
+    texts have no words and no places.  Repeated rows each keep their places.
+    Other columns are ignored.
     """
     starts: dict[bytes, list[Automaton]] = defaultdict(list)
     compiled = [compile_template(t, label, True) for t, label in (PHRASES if phrases is None else phrases).items()]

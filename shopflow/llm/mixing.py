@@ -198,8 +198,6 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeat: int = 3, seed: int = 0)
         .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
         .distinct()
     )
-    return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(*docs.columns)
-    )
+    rows = docs.select(F.struct("*").alias("_row"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & F.col("_row.source").eqNullSafe(F.col("_source"))
+    return rows.join(copies, same).select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

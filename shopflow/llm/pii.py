@@ -7,8 +7,9 @@ introduce personal data introduce more of it.
 
 Contexts and the values found in them form a graph.  Scores move over it in
 rounds: a context scores by the mean over all places where its two words stand
-before another word, a value that is no seed by the mean of its contexts.  Other
-words score nothing, so common word pairs stay low however many seeds happen to
+before another word, a value that is no seed by half the mean of its contexts.
+Every round changes scores by half as much as the one before, so they settle.
+Other words score nothing, so common word pairs stay low however many seeds happen to
 follow them.  Values in contexts that score high, and that several different
 seeds support, are reported as ``id``.  Texts are read twice, for their values
 and to count word pairs; the graph holds only values with digits and their
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from math import log
 from zlib import crc32
 
 import pandas as pd
@@ -40,9 +42,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 VALUE = re.compile(r"[A-Za-z0-9][A-Za-z0-9._/-]*[A-Za-z0-9]")
 WORD = re.compile(r"\w+")
 
-#: Rounds of scoring, least score of a context that reveals identifiers, and least number of different seeds in it.
-ROUNDS, LEAST_SCORE, LEAST_SEEDS = 3, 0.8, 3
-#: Characters before a value that are searched for its two context words.
+#: Least score of a context that reveals identifiers, and least number of different seeds in it.
+LEAST_SCORE, LEAST_SEEDS = 0.8, 3
+#: What a value takes over from its contexts' scores, and the change below which scores are settled.
+PASSED_ON, SETTLED = 0.5, 0.001
+#: Characters before a value that are searched first for its two context words.
 REACH = 80
 #: Different word pairs that are counted in memory before their counts are passed on.
 PAIRS_HELD = 200_000
@@ -108,8 +112,14 @@ def seeds(text: str | None) -> list[tuple[int, int, int]]:
 
 def _context(text: str, start: int) -> str | None:
     """The two words before a value, None if it has fewer."""
-    before = WORD.findall(text, max(0, start - REACH), start)[-2:]
-    return " ".join(before).lower() if len(before) == 2 else None
+    reach = REACH
+    while True:
+        low = max(0, start - reach)
+        # The first word found may be the end of a longer one.
+        before = WORD.findall(text, low, start)[1 if low else 0 :]
+        if len(before) >= 2 or not low:
+            return " ".join(before[-2:]).lower() if len(before) >= 2 else None
+        reach *= 4
 
 
 def values(text: str | None, found: list[tuple[int, int, int]]) -> list[tuple[int, int, str, str, bool]]:
@@ -181,7 +191,8 @@ def _good_contexts(found: DataFrame, texts: DataFrame) -> DataFrame:
         contexts.join(pairs, "context", "left").select("context", F.greatest("places", "_times").alias("places"))
     )
     score = edges.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
+    settled = places.select("context", F.lit(0.0).alias("before"))
+    for _ in range(2 - round(log(SETTLED, 1 / PASSED_ON))):
         # Half a place without personal data is added, so that few places can't make a context certain.
         contexts = checkpointed(
             score.groupBy("context")
@@ -189,8 +200,12 @@ def _good_contexts(found: DataFrame, texts: DataFrame) -> DataFrame:
             .join(places, "context")
             .select("context", (F.col("_sum") / (F.col("places") + 0.5)).alias("context_score"), "seeds")
         )
+        change = contexts.join(settled, "context").agg(F.max(F.abs(F.col("context_score") - F.col("before")))).first()[0]
+        if (change or 0) < SETTLED:
+            break
+        settled = contexts.select("context", F.col("context_score").alias("before"))
         others = (
-            edges.where("NOT seed").join(contexts, "context").groupBy("value").agg(F.avg("context_score").alias("mean"))
+            edges.where("NOT seed").join(contexts, "context").groupBy("value").agg((PASSED_ON * F.avg("context_score")).alias("mean"))
         )
         score = edges.join(checkpointed(others), "value", "left").select(
             "context",
@@ -199,6 +214,8 @@ def _good_contexts(found: DataFrame, texts: DataFrame) -> DataFrame:
             "times",
             F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))).alias("score"),
         )
+    else:
+        raise RuntimeError("the scores of contexts do not settle")
     return contexts.where((F.col("context_score") >= LEAST_SCORE) & (F.col("seeds") >= LEAST_SEEDS)).select("context")
 
 
@@ -207,8 +224,8 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
     ``base`` holds the spans with a form of their own, ``spans`` those and the
     identifiers that their contexts reveal (kind ``id``).  Offsets count code
-    points, ends are exclusive.  NULL and empty texts have no spans.  Other
-    columns are ignored.
+    points, ends are exclusive.  NULL and empty texts have no spans.  Repeated
+    rows each keep their spans.  Other columns are ignored.
     """
 
     @F.pandas_udf(

@@ -110,7 +110,7 @@ def fit(docs: DataFrame, ratings: DataFrame, n_grades: int, sample_rows: int = S
 
     # The sample has a fixed bound, so it may go to every executor.
     rows = (
-        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+        docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
         .select("doc_id", "grade", slots("text").alias("slots"))
         .orderBy("doc_id", "grade", "slots")
         .limit(sample_rows)

@@ -42,8 +42,9 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` (doc_id, source, ...) with ``shard`` and ``slot``.
 
     ``shard`` runs from 0 to ``n_shards`` - 1 and ``slot`` is the row's place
-    in it, from 0 without gaps.  NULL is a source like any other.  Repeated
-    rows each get a place of their own.  An empty input gives no rows.
+    in it, from 0 without gaps.  NULL is a source like any other.  Rows are
+    shuffled by all that they hold, so they need no doc_id, and only equal rows
+    can swap places on a rerun.  Repeated rows each get a place of their own.  An empty input gives no rows.
     Columns named ``shard`` or ``slot`` in ``docs`` are replaced.
     """
     names = [c for c in docs.columns if c not in ("shard", "slot")]
@@ -52,7 +53,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     rows = docs.select(
         F.struct(*names).alias("_row"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("_dealt"),
+        F.xxhash64(F.lit(seed), *names).alias("_dealt"),
     ).withColumn("_bucket", F.floor((F.col("_dealt") / float(2**64) + 0.5) * buckets))
     placed = (
         _ranked(rows, "_source", "_bucket", ["_dealt"], "_rank")

@@ -102,8 +102,9 @@ def anchors(values: np.ndarray, max_bits: int) -> list[np.ndarray]:
     return found
 
 
-def _local_links(bits: np.ndarray, ids: np.ndarray, max_bits: int) -> list[dict]:
+def _local_links(prints: np.ndarray, max_bits: int) -> list[dict]:
     """Links that connect the fingerprints of one anchor as all close pairs would."""
+    bits = prints.view(np.uint64)
     close = np.bitwise_count(bits[:, None] ^ bits) <= max_bits
     label = np.arange(len(bits))
     while True:
@@ -111,19 +112,15 @@ def _local_links(bits: np.ndarray, ids: np.ndarray, max_bits: int) -> list[dict]
         if (lower == label).all():
             break
         label = lower
-    return [{"src": int(ids[i]), "dst": int(ids[j])} for i, j in enumerate(label) if i != j]
+    return [{"src": int(prints[i]), "dst": int(prints[j])} for i, j in enumerate(label) if i != j]
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id long, text).
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, group) for every distinct fingerprint of ``prints``.
 
-    ``component_id`` is the smallest doc_id reachable over links, the row's
-    own included.  NULL and empty texts have fingerprint zero and link like
-    any other.  Rows without a doc_id link nothing and take the component of
-    their fingerprint, NULL if no other row has it.  Other columns are ignored.
+    A group is named by the smallest of its linked fingerprints.
     """
-    marked = checkpointed(fingerprints(docs, shingle_words))
-    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = checkpointed(prints.select("fingerprint").distinct())
 
     @F.pandas_udf("array<bigint>")
     def anchors_of(fingerprint: pd.Series) -> pd.Series:
@@ -131,43 +128,59 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         return pd.Series([a.view(np.int64) for a in found], dtype=object)
 
     @F.pandas_udf("array<struct<src:bigint,dst:bigint>>")
-    def links_of(bits: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                _local_links(np.asarray(b, np.int64).view(np.uint64), np.asarray(i, np.int64), max_bits)
-                for b, i in zip(bits, ids, strict=True)
-            ],
-            dtype=object,
-        )
+    def links_of(members: pd.Series) -> pd.Series:
+        return pd.Series([_local_links(np.asarray(m, np.int64), max_bits) for m in members], dtype=object)
 
     met = (
-        distinct.where(F.col("first_id").isNotNull())
-        .select("fingerprint", "first_id", F.explode(anchors_of("fingerprint")).alias("anchor"))
+        distinct.select("fingerprint", F.explode(anchors_of("fingerprint")).alias("anchor"))
         .groupBy("anchor")
-        .agg(F.collect_list(F.struct("fingerprint", "first_id")).alias("members"))
+        .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
     )
-    links = met.select(F.explode(links_of("members.fingerprint", "members.first_id")).alias("link")).select("link.*")
-    components = connected_components(links).withColumnRenamed("node", "first_id")
-    groups = checkpointed(
-        distinct.join(components, "first_id", "left").select(
-            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-        )
+    links = met.select(F.explode(links_of("members")).alias("link")).select("link.*")
+    components = connected_components(links).select(F.col("node").alias("fingerprint"), F.col("component_id").alias("group"))
+    return checkpointed(
+        distinct.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("group", "fingerprint").alias("group"))
     )
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id long, text).
+
+    ``component_id`` is the smallest doc_id reachable over links, the row's
+    own included.  NULL and empty texts have fingerprint zero and link like
+    any other, as do rows without a doc_id; it is NULL where no row of the
+    group has one.  Other columns are ignored.
+    """
+    marked = checkpointed(fingerprints(docs, shingle_words))
+    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    grouped = checkpointed(first.join(_groups(marked, max_bits), "fingerprint"))
+    named = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    components = checkpointed(grouped.join(named, "group").select("fingerprint", "component_id"))
+    return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without all but the first document of each near-duplicate group.
+    """One row of ``docs`` for each group of near-duplicates.
 
-    The document with the smallest doc_id stays.  Rows that repeat a doc_id
-    count as one document, of which one row stays; rows without a doc_id stay.
+    The row with the smallest doc_id stays; rows without a doc_id stay only
+    where no row of their group has one.  Rows that share a doc_id are told
+    apart by all that they hold, and of equal rows one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    key = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(*docs.columns).alias("row"))
+    marked = checkpointed(fingerprints(docs.select(key.alias("doc_id"), "text"), shingle_words))
+    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("key"))
+    kept = checkpointed(
+        first.join(_groups(marked, max_bits), "fingerprint").groupBy("group").agg(F.min("key").alias("key")).select("key.doc_id", "key.row")
+    )
+    rows = docs.select(F.struct("*").alias("_row"), F.xxhash64(*docs.columns).alias("_hash"))
+    stay = rows.join(
+        kept.select(F.col("doc_id").alias("_id"), F.col("row").alias("_kept")),
+        (F.col("_hash") == F.col("_kept")) & F.col("_row.doc_id").eqNullSafe(F.col("_id")),
+        "left_semi",
+    )
+    repeated = checkpointed(marked.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id.row").alias("_hash")))
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+        return stay.select("_row.*")
+    again = stay.join(repeated, "_hash", "left_semi").dropDuplicates(["_hash"])
+    return stay.join(repeated, "_hash", "left_anti").select("_row.*").unionByName(again.select("_row.*"))

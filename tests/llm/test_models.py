@@ -16,7 +16,7 @@ def test_languages_of_unseen_texts(spark):
     parts = {"aa": ["the", "ing", "and", "er"], "bb": ["ung", "sch", "ein", "ö"], "cc": ["eau", "que", "é", "ment"]}
     rows = [(i, _prose(rng, parts[lang], 30), lang, "x") for i, lang in enumerate(rng.choices(list(parts), k=300))]
     docs = spark.createDataFrame(rows, SCHEMA)
-    odd = spark.createDataFrame([(900, None, None, "x"), (901, "", "aa", "x"), (902, "12 !?", "aa", "x"), (903, "the " * 400_000, None, "x")], SCHEMA)
+    odd = spark.createDataFrame([(900, None, None, "x"), (901, "", "aa", "x"), (902, "12 !? ½ ²", "aa", "x"), (903, "the " * 400_000, None, "x")], SCHEMA)
     model = language.fit(docs.where("doc_id % 5 != 0").unionByName(odd))
     out = language.predict(docs.where("doc_id % 5 = 0").unionByName(odd), model)
     assert out.columns == ["doc_id", "text", "lang", "lang_pred", "score"]

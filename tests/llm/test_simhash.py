@@ -66,11 +66,13 @@ def test_anchors_join_all_values_within_the_threshold():
 
 
 def test_one_document_of_each_group_stays(spark):
-    text = " ".join(f"w{i}" for i in range(50))
+    text, other, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "wxy")
     rows = [(4, text, "a", 1), (2, text, "b", 1), (2, text, "b", 1), (9, "other words here now", "c", 2), (None, text, "d", 3)]
+    # Two texts under one id are two documents; texts without any id are grouped as well.
+    rows += [(2, other, "e", 1), (7, other, "f", 1), (None, third, "g", 1), (None, third, "g", 1)]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "fingerprint", "anchor"]
-    assert sorted((r.doc_id or 0, r.fingerprint) for r in kept.collect()) == [(0, "d"), (2, "b"), (9, "c")]
+    assert sorted((r.doc_id or 0, r.fingerprint) for r in kept.collect()) == [(0, "g"), (2, "b"), (2, "e"), (9, "c")]
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.drop_near_duplicates(empty).collect() == []
     assert simhash.near_duplicate_groups(empty).collect() == []
