@@ -22,8 +22,8 @@ from shopflow.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is missing or has no letter in any language."""
-    predicted = language.predict(docs, language.fit(docs.where(~held_out())))
-    return predicted.where(predicted["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+    classify = language.classifier(language.fit(docs.where(~held_out())))
+    return docs.where(classify("text")["lang_pred"] != language.UNDETERMINED)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
