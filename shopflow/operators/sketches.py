@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,56 +134,19 @@ def approx_duration_percentiles(summary: DataFrame, qs: tuple[float, ...] = PERC
     return approx_percentiles(summary, "session_duration_minutes", qs)
 
 
-HEAVY_HITTER_COUNTERS = 400
+def approx_top_products(events: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """Products bought in at least ~1% of purchases, with estimated counts, in one pass.
 
-
-def _misra_gries(k: int):
-    def summarise(batches):
-        counts = None
-        for batch in batches:
-            vc = batch["item"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[k] if len(counts) > k else 0
-        kept = counts.iloc[:k] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"item": kept.index.astype("int64"), "count": kept.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(items: DataFrame, column: str, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """(item, estimated count, total) for the Misra-Gries survivors of a column.
-
-    Estimates never exceed the true count and fall short of it by at most
-    N / (k + 1), where N is the number of non-NULL items.
-    """
-    values = items.where(F.col(column).isNotNull()).select(F.col(column).cast("bigint").alias("item"))
-    local = values.mapInPandas(_misra_gries(k), "item bigint, count bigint")
-    merged = local.groupBy("item").agg(F.sum("count").alias("count"))
-    cut_row = merged.orderBy(F.col("count").desc()).limit(k + 1)
-    cut = cut_row.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
-    total = values.agg(F.count(F.lit(1))).scalar()
-    return merged.select(
-        "item", (F.col("count") - cut).alias("estimate"), total.alias("total")
-    ).where(F.col("estimate") > 0)
-
-
-def approx_top_products(
-    events: DataFrame, report_share: float = 0.0075, k: int = HEAVY_HITTER_COUNTERS
-) -> DataFrame:
-    """Products bought in at least ~1% of purchases, with estimated counts.
-
-    With k = 400 counters the estimate is at most N / 401 below the truth,
-    so reporting estimates >= 0.75% of N finds every product above 1% and no
-    product below 0.5%.
+    The sketch tracks 10,000 products, which keeps estimates well within 0.1%
+    of all purchases.  So reporting those from 0.75% finds every product
+    above 1% and none below 0.5%, and there are fewer than 200.
     """
     purchases = events.where((F.col("event_type") == F.lit(PURCHASE)) & F.col("product_id").isNotNull())
-    hh = heavy_hitters(purchases, "product_id", k)
-    return hh.where(F.col("estimate") >= F.lit(report_share) * F.col("total")).select(
-        F.col("item").alias("product_id"), F.col("estimate").alias("est_purchases")
+    found = purchases.agg(F.expr("approx_top_k(product_id, 200, 10000)").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (
+        found.select(F.explode("top").alias("hit"), "total")
+        .where(F.col("hit.count") >= F.lit(report_share) * F.col("total"))
+        .select(F.col("hit.item").alias("product_id"), F.col("hit.count").alias("est_purchases"))
     )
 
 

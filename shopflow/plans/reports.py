@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import behaviour, cleaning, graphs, metrics, models, sessions, sketches, steps
+from shopflow.operators import baskets, behaviour, cleaning, crawlers, graphs, metrics, models, repair, sessions, sketches, steps
 from shopflow.runtime import new_work_dir, stored_path
 from shopflow.sources.sinks import write_and_read
 from shopflow.sources.stored import StoredTable
@@ -139,6 +139,22 @@ def brand_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.brand_funnel_by_day(cleaned(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(cleaned(spark, tables_dir))
+
+
+def repaired_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repaired_events(read_shop_events(spark, tables_dir))
+
+
+def brand_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.brand_spelling_map(cleaned(spark, tables_dir))
+
+
+def crawler_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawlers.crawler_users(cleaned(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.cart_abandonment(cleaned(spark, tables_dir))
 

@@ -63,15 +63,19 @@ def _run_live(spark: SparkSession, tables_dir: str, name: str, start) -> str:
 
 
 def live_event_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.latest_batch(spark, _run_live(spark, tables_dir, "live-kpis", live.start_event_kpis))
+    return live.latest_by_key(spark, _run_live(spark, tables_dir, "live-kpis", live.start_event_kpis), [])
 
 
 def live_top_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.latest_batch(spark, _run_live(spark, tables_dir, "live-top-brands", live.start_top_brands))
+    return live.top_brands(spark, _run_live(spark, tables_dir, "live-top-brands", live.start_purchase_counts))
 
 
 def live_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.latest_batch(spark, _run_live(spark, tables_dir, "live-top-products", live.start_top_products))
+    return live.top_products(spark, _run_live(spark, tables_dir, "live-top-products", live.start_purchase_counts))
+
+
+def live_open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live.open_carts(spark, _run_live(spark, tables_dir, "live-carts", live.start_carts))
 
 
 def live_daily_event_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +98,11 @@ def live_session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = _run_live(spark, tables_dir, "live-partitions", live.start_partition_progress)
     return live.latest_by_key(spark, sink, ["topic", "msg_partition"])
+
+
+def daily_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every message with an audit, compare it with the stored events and return it."""
+    work = new_work_dir(spark, "audited-ingest")
+    paths = f"{work}/events", f"{work}/dead-letters", f"{work}/checkpoint", f"{work}/audit"
+    ingest.run_until_done(ingest.start_ingest_with_dead_letters(spark, message_topic(tables_dir), *paths))
+    return ingest.check_audit(ingest.read_batches(spark, paths[3]), ingest.read_batches(spark, paths[0]))

@@ -66,10 +66,15 @@ class StoredTable:
             raise ValueError(f"no table is stored at {self.path}")
         return self.spark.read.parquet(self._slot(slot))
 
-    def replace(self, df: DataFrame, batch: str | None = None) -> DataFrame:
+    def is_stored(self) -> bool:
+        return self._live()[0] > 0
+
+    def replace(self, df: DataFrame, batch: str | None = None, empty_old: bool = True) -> DataFrame:
         """Store ``df``, which may read the live copy, instead of it; return what is stored.
 
-        ``batch`` names the batch that ``df`` has taken in.
+        ``batch`` names the batch that ``df`` has taken in.  Without
+        ``empty_old`` the old copy stays until the next replacement, for jobs
+        that still read it.
         """
         version, old = self._live()
         new = SLOTS[1] if old == SLOTS[0] else SLOTS[0]
@@ -77,7 +82,7 @@ class StoredTable:
         # A single row makes a single file, which appears whole or not at all.
         commit = self.spark.createDataFrame([(version + 1, new, batch)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
-        if old:
+        if old and empty_old:
             self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(self._slot(old))
         return self.read()
 

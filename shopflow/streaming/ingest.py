@@ -63,10 +63,14 @@ def start_ingest_with_dead_letters(
     table_path: str,
     dead_letter_path: str,
     checkpoint: str,
+    audit_path: str | None = None,
     trigger: dict[str, object] | None = None,
 ) -> StreamingQuery:
     """Ingest as ``start_ingest`` and divert undecodable messages to a dead-letter table.
 
+    With ``audit_path``, what became of the messages is counted by broker date
+    as each batch is written (see ``check_audit``).
+
     Each micro-batch writes its events and its dead letters into folders
     named by the batch id, replacing them if the batch is retried, so every
     message lands exactly once.  Read both tables with ``read_batches``.
@@ -80,6 +84,8 @@ def start_ingest_with_dead_letters(
             dead = batch.where(~F.col("is_object")).select(*DEAD_LETTER_COLUMNS)
             events.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
             dead.write.mode("overwrite").parquet(f"{dead_letter_path}/batch={batch_id}")
+            if audit_path:
+                _fates(batch).write.mode("overwrite").parquet(f"{audit_path}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -87,6 +93,32 @@ def start_ingest_with_dead_letters(
     return _trigger(writer, trigger).start()
 
 
+def _fates(decoded: DataFrame) -> DataFrame:
+    """Messages per broker date that are malformed, rejected by the cleaning rule, or stored."""
+    sound, kept = F.col("is_object"), F.coalesce(keep_condition(), F.lit(False))
+    return decoded.groupBy(event_date(F.col("broker_time")).alias("broker_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~sound).alias("malformed"),
+        F.count_if(sound & ~kept).alias("rejected"),
+        F.count_if(sound & kept).alias("stored"),
+        F.count_if(sound & kept & F.col("event_time").isNull()).alias("stored_without_time"),
+    )
+
+
+def check_audit(audit: DataFrame, events: DataFrame) -> DataFrame:
+    """The audit's counts per broker date, once the stored events agree with them.
+
+    Raises RuntimeError if ``events``, the table as it is stored, does not
+    hold as many rows as the audit says were stored.
+    """
+    counts = [c for c in audit.columns if c != "broker_date"]
+    daily = audit.groupBy("broker_date").agg(*[F.sum(c).alias(c) for c in counts])
+    said, found = daily.agg(F.coalesce(F.sum("stored"), F.lit(0))).first()[0], events.count()
+    if said != found:
+        raise RuntimeError(f"{said} events were written but {found} are stored")
+    return daily
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """A table written one folder per micro-batch, without the batch column."""
     return spark.read.parquet(path).drop("batch")

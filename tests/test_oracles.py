@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from shopflow.operators import behaviour, cleaning, metrics, quality, sessions, sketches, steps
+from shopflow.operators import baskets, behaviour, cleaning, metrics, quality, sessions, sketches, steps
 from shopflow.plans import ingest, reports
 from tests.conftest import data_dir
 
@@ -32,6 +32,7 @@ CASES = [
     ("hourly_traffic_profile", reports.hourly_traffic_profile, behaviour.HOURLY_TRAFFIC_PROFILE_SQL),
     ("session_funnel", reports.session_funnel, behaviour.SESSION_FUNNEL_SQL),
     ("brand_funnel_by_day", reports.brand_funnel_by_day, steps.BRAND_FUNNEL_BY_DAY_SQL),
+    ("bought_together", reports.bought_together, baskets.BOUGHT_TOGETHER_SQL),
     ("cart_abandonment", reports.cart_abandonment, behaviour.CART_ABANDONMENT_SQL),
     ("bounce_sessions", reports.bounce_sessions, behaviour.BOUNCE_SESSIONS_SQL),
     ("brand_conversion", reports.brand_conversion, behaviour.BRAND_CONVERSION_SQL),

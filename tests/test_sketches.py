@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import sketches
 from shopflow.plans import reports
-from tests.conftest import data_dir
+from tests.conftest import data_dir, events_frame
 
 
 def test_approx_distinct_within_bounds(spark):
@@ -45,19 +45,20 @@ def test_approx_percentiles_rank_error(spark):
         assert v in durations and abs(share - q) <= 0.01 or v == durations[math.ceil(q * len(durations)) - 1]
 
 
-def test_heavy_hitters_guarantee(spark):
+def test_top_products_are_found_within_bounds(spark):
     rng = random.Random(2)
-    items = [1] * 300 + [2] * 120 + [3] * 40 + [rng.randint(10, 5000) for _ in range(3000)]
+    items = [n for n in range(1, 60) for _ in range(10 * n)] + [rng.randint(100, 50_000) for _ in range(20_000)]
     rng.shuffle(items)
-    df = spark.createDataFrame([(i,) for i in items], "product_id bigint").repartition(7)
-    got = {r.item: r.estimate for r in sketches.heavy_hitters(df, "product_id", k=50).collect()}
+    rows = [(None, "purchase", i, "1", "c", "b", 1.0, 1, "s") for i in items] + [(None, "view", 77, "1", "c", "b", 1.0, 1, "s")] * 900
+    events = events_frame(spark, rows).repartition(7)
+    got = {r.product_id: r.est_purchases for r in sketches.approx_top_products(events).collect()}
     n = len(items)
-    true = {i: items.count(i) for i in set(items)}
-    for item, est in got.items():
-        assert true[item] - n / 51 <= est <= true[item]
-    for item, c in true.items():
-        if c > n / 51:
-            assert item in got
+    for item in set(items) | set(got):
+        true = items.count(item) if item < 100 or item in got else 0
+        assert item in got or true < 0.01 * n
+        assert item not in got or (true >= 0.005 * n and abs(got[item] - true) <= 0.005 * n)
+    assert len(got) > 10
+    assert sketches.approx_top_products(events.limit(0)).collect() == []
 
 
 def test_sample_sessions_is_whole_and_repeatable(spark):

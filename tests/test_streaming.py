@@ -1,9 +1,12 @@
+import json
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import behaviour, metrics
-from shopflow.operators.decode import ingest_events
+from shopflow.operators.decode import ingest_events, malformed_messages
 from shopflow.runtime import new_work_dir
 from shopflow.sources.messages import Topic
 from shopflow.sources.tables import read_messages
@@ -52,15 +55,17 @@ def test_dead_letters_and_dated_layout(spark):
     assert dated.count() == ingest_events(messages).count()
 
 
-def test_live_figures_equal_batch(spark):
-    messages, topic, work = _landing(spark, "odd")
+def test_live_figures_equal_batch(spark, monkeypatch):
+    # Places of old batches are used again within these few batches.
+    monkeypatch.setattr(live, "SETTLE_EVERY", 2)
+    messages, topic, work = _landing(spark, "odd", parts=6)
     events = ingest_events(messages)
     ingest.run_until_done(live.start_event_kpis(spark, topic, f"{work}/k", f"{work}/ck"))
-    assert tuple(live.latest_batch(spark, f"{work}/k").first()) == tuple(metrics.event_kpis(events).first())
-    ingest.run_until_done(live.start_top_brands(spark, topic, f"{work}/b", f"{work}/cb"))
-    assert [tuple(r) for r in live.latest_batch(spark, f"{work}/b").orderBy(F.desc("purchase_count"), "brand").collect()] == [
-        tuple(r) for r in metrics.top_brands(events).orderBy(F.desc("purchase_count"), "brand").collect()
-    ]
+    assert tuple(live.latest_by_key(spark, f"{work}/k", []).first()) == tuple(metrics.event_kpis(events).first())
+    ingest.run_until_done(live.start_purchase_counts(spark, topic, f"{work}/b", f"{work}/cb"))
+    assert live.top_brands(spark, f"{work}/b").collect() == metrics.top_brands(events).collect()
+    assert live.top_products(spark, f"{work}/b").collect() == metrics.top_products(events).collect()
+    assert len(os.listdir(f"{work}/b/recent")) == 4
     ingest.run_until_done(live.start_daily_event_kpis(spark, topic, f"{work}/d", f"{work}/cd"))
     got = sorted(map(tuple, live.latest_by_key(spark, f"{work}/d", ["event_date"]).collect()))
     assert got == sorted(map(tuple, behaviour.daily_event_kpis(events).collect()))
@@ -88,3 +93,54 @@ def test_full_refresh_is_stable_and_matches_batch(spark):
     events = ingest_events(messages)
     want = sorted(map(_key, metrics.dashboard_figures(events, sessions.session_summary(events)).collect()))
     assert first == want
+
+
+def _open_carts(events):
+    """Carts by the plain rule: the latest cart event counts unless it was closed since."""
+    carted, closed = {}, {}
+    for r in events.collect():
+        if None in (r.user_id, r.product_id, r.event_time) or r.event_type not in ("cart", "purchase", "remove_from_cart"):
+            continue
+        times = carted if r.event_type == "cart" else closed
+        key = (r.user_id, r.product_id)
+        times[key] = max(times.get(key, r.event_time), r.event_time)
+    return {(*k, t) for k, t in carted.items() if k not in closed or closed[k] < t}
+
+
+def test_open_carts_close_again(spark, monkeypatch):
+    monkeypatch.setattr(live, "SETTLE_EVERY", 2)
+    messages, topic, work = _landing(spark, "sf0.001", parts=5)
+
+    def run():
+        ingest.run_until_done(live.start_carts(spark, topic, f"{work}/c", f"{work}/cc"))
+
+    run()
+    want = _open_carts(ingest_events(messages))
+    got = {tuple(r) for r in live.open_carts(spark, f"{work}/c").collect()}
+    assert got == want and len(want) > 3
+    # A purchase that arrives late, in another session, takes its cart away.
+    user, product, at = sorted(want)[0]
+    bought = json.dumps({"event_time": f"{at:%Y-%m-%d %H:%M:%S} UTC", "event_type": "purchase", "product_id": product, "category_code": "a.b",
+                         "brand": "b", "price": 1.0, "user_id": user, "user_session": "other"})
+    late = messages.limit(1).withColumn("msg_value", F.lit(bought).cast("binary"))
+    late.write.mode("append").parquet(f"{work}/landing")
+    run()
+    whole = at.replace(microsecond=0) == at
+    assert {tuple(r) for r in live.open_carts(spark, f"{work}/c").collect()} == (want - {(user, product, at)} if whole else want)
+
+
+def test_audit_accounts_for_every_message(spark):
+    messages, topic, work = _landing(spark, "odd")
+    paths = [f"{work}/{n}" for n in ("ev", "dead", "cp", "audit")]
+    ingest.run_until_done(ingest.start_ingest_with_dead_letters(spark, topic, *paths))
+    audit, events = ingest.read_batches(spark, paths[3]), ingest.read_batches(spark, paths[0])
+    rows = ingest.check_audit(audit, events).collect()
+    assert all(r.messages == r.malformed + r.rejected + r.stored for r in rows)
+    assert {r.broker_date: r.messages for r in rows} == {
+        r.d: r["count"] for r in messages.groupBy(F.to_date("broker_time").alias("d")).count().collect()
+    }
+    assert sum(r.malformed for r in rows) == malformed_messages(messages).count() == ingest.read_batches(spark, paths[1]).count()
+    assert sum(r.stored for r in rows) == ingest_events(messages).count()
+    assert sum(r.stored_without_time for r in rows) == events.where("event_time IS NULL").count() > 0
+    with pytest.raises(RuntimeError):
+        ingest.check_audit(audit, events.limit(events.count() - 1))
