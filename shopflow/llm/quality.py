@@ -15,13 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Slots of the feature table.
 TABLE_BITS = 18
-#: Rated documents used for fitting.
-SAMPLE_ROWS = 12_000
+#: Rated documents used for fitting, and their features in all, which bounds the memory of long texts.
+SAMPLE_ROWS, SAMPLE_FEATURES = 12_000, 20_000_000
 #: Features that fewer sampled documents have are left out.
 MIN_DOCS = 5
 STEPS, RATE, SHRINK = 250, 0.05, 2e-4
@@ -94,7 +94,8 @@ def regress(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> Model:
 def fit(docs: DataFrame, ratings: DataFrame, n_grades: int, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit to ``ratings`` (doc_id, grade from 0 to ``n_grades`` - 1) of ``docs`` (doc_id, text).
 
-    At most ``sample_rows`` ratings are used, chosen by a hash of their ids.
+    At most ``sample_rows`` ratings are used, chosen by a hash of their ids, and
+    as many of those as have ``SAMPLE_FEATURES`` features together.
     Ratings that are NULL or out of range, or have no document, are ignored.
     """
     chosen = (
@@ -108,12 +109,15 @@ def fit(docs: DataFrame, ratings: DataFrame, n_grades: int, sample_rows: int = S
     def slots(text: pd.Series) -> pd.Series:
         return pd.Series([features(t).tobytes() for t in text], dtype=object)
 
+    order = [F.xxhash64("doc_id"), "doc_id", "grade", "slots"]
     # The sample has a fixed bound, so it may go to every executor.
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
         .select("doc_id", "grade", slots("text").alias("slots"))
-        .orderBy("doc_id", "grade", "slots")
+        .orderBy(*order)
         .limit(sample_rows)
+        .withColumn("_features", F.sum(F.octet_length("slots") / 4).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("_features") <= SAMPLE_FEATURES)
         .collect()
     )
     return regress(
@@ -124,8 +128,8 @@ def fit(docs: DataFrame, ratings: DataFrame, n_grades: int, sample_rows: int = S
 def grade(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, expected_grade, top_probability) for every row of ``docs`` (doc_id, text).
 
-    NULL and empty texts are graded by the features of an empty text.  Other
-    columns are ignored.
+    NULL and empty texts are graded by the features of an empty text.  Repeated
+    rows are graded alike.  Other columns are ignored.
     """
     weights, cuts = model.weights, model.thresholds
 
