@@ -115,12 +115,11 @@ def _local_links(prints: np.ndarray, max_bits: int) -> list[dict]:
     return [{"src": int(prints[i]), "dst": int(prints[j])} for i, j in enumerate(label) if i != j]
 
 
-def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(fingerprint, group) for every distinct fingerprint of ``prints``.
+def _groups(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct``, which has a row for each fingerprint, with the ``group`` that it belongs to.
 
     A group is named by the smallest of its linked fingerprints.
     """
-    distinct = checkpointed(prints.select("fingerprint").distinct())
 
     @F.pandas_udf("array<bigint>")
     def anchors_of(fingerprint: pd.Series) -> pd.Series:
@@ -139,9 +138,7 @@ def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     links = met.select(F.explode(links_of("members")).alias("link")).select("link.*")
     components = connected_components(links).select(F.col("node").alias("fingerprint"), F.col("component_id").alias("group"))
-    return checkpointed(
-        distinct.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("group", "fingerprint").alias("group"))
-    )
+    return distinct.join(components, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -153,8 +150,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     group has one.  Other columns are ignored.
     """
     marked = checkpointed(fingerprints(docs, shingle_words))
-    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    grouped = checkpointed(first.join(_groups(marked, max_bits), "fingerprint"))
+    first = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    grouped = checkpointed(_groups(first, max_bits))
     named = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     components = checkpointed(grouped.join(named, "group").select("fingerprint", "component_id"))
     return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -169,17 +166,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     key = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(*docs.columns).alias("row"))
     marked = checkpointed(fingerprints(docs.select(key.alias("doc_id"), "text"), shingle_words))
-    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("key"))
-    kept = checkpointed(
-        first.join(_groups(marked, max_bits), "fingerprint").groupBy("group").agg(F.min("key").alias("key")).select("key.doc_id", "key.row")
-    )
+    first = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("key")))
+    kept = checkpointed(_groups(first, max_bits).groupBy("group").agg(F.min("key").alias("key")).select("key.doc_id", "key.row"))
     rows = docs.select(F.struct("*").alias("_row"), F.xxhash64(*docs.columns).alias("_hash"))
     stay = rows.join(
         kept.select(F.col("doc_id").alias("_id"), F.col("row").alias("_kept")),
         (F.col("_hash") == F.col("_kept")) & F.col("_row.doc_id").eqNullSafe(F.col("_id")),
         "left_semi",
     )
-    repeated = checkpointed(marked.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id.row").alias("_hash")))
+    repeated = marked.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id.row").alias("_hash"))
     if repeated.isEmpty():
         return stay.select("_row.*")
     again = stay.join(repeated, "_hash", "left_semi").dropDuplicates(["_hash"])
