@@ -76,7 +76,7 @@ def _assemble(vocabulary: tiktoken.Encoding, roles: list[str], texts: list[str],
     pieces = [
         ids for role, text in zip(roles, texts, strict=True)
         for ids in (turn, _encode(vocabulary, escape(role)), says, _encode(vocabulary, escape(text)), end)
-    ]
+    ]
     ends = np.cumsum([len(ids) for ids in pieces]).reshape(-1, 5)
     # Up by one where a learned text begins, down by one where it ends.
     steps = np.zeros(ends[-1, -1] + 1, dtype=np.int64)
