@@ -6,8 +6,8 @@
 * PageRank solves x = 1/n + d * P^T x by iteration and normalises x at the
   end, which equals PageRank with dangling nodes spreading their rank
   evenly; no global sum is needed inside the loop.
-* The steady state of the event-type chain iterates r' = r P + D/n, where D
-  (the mass on types without outgoing transitions) is one number per round.
+* The steady state of the event-type chain squares the table of transition
+  shares, so its rounds grow with the logarithm of the steps taken.
 
 Loops cut their lineage with ``checkpoint()`` into the session's checkpoint
 folder every few rounds, so plans stay small and a lost executor only
@@ -142,18 +142,25 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
-    tol: float = 1e-10,
+    tol: float = 5e-10,
     max_rounds: int = 400,
     checkpoint_every: int = 10,
 ) -> DataFrame:
-    """(node, rank) for ``nodes`` (column ``node``) and weighted ``edges`` (src, dst, w)."""
+    """(node, rank) for ``nodes`` (column ``node``) and weighted ``edges`` (src, dst, w).
+
+    Ends when all ranks together are within ``tol`` of the fixed point.  A
+    round shrinks the distance to it by ``damping`` at least, so the distance
+    follows from how far the ranks moved since the last checkpoint.
+    """
     nodes = checkpointed(nodes.select("node").distinct())
     n = nodes.count()
+    edges = checkpointed(edges)
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     probs = checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
     base = 1.0 / n if n else 0.0
-    x = nodes.select("node", F.lit(base).alias("x"))
-    seed = x
+    seed = nodes.select("node", F.lit(base).alias("x"))
+    x = stored = seed
+    shrink = damping**checkpoint_every
     for i in range(1, max_rounds + 1):
         # Every node gets the base term; linked nodes add their damped inflow.
         # One union and one aggregate per round, instead of an aggregate and
@@ -161,19 +168,17 @@ def pagerank(
         inflow = x.join(probs, x["node"] == probs["src"]).select(
             F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("x")
         )
-        x_new = seed.unionByName(inflow).groupBy("node").agg(F.sum("x").alias("x"))
+        x = seed.unionByName(inflow).groupBy("node").agg(F.sum("x").alias("x"))
         if i % checkpoint_every == 0:
-            x_new = checkpointed(x_new)
-            diff = (
-                x_new.alias("a").join(x.alias("b"), "node")
+            x = checkpointed(x)
+            moved = (
+                x.alias("a").join(stored.alias("b"), "node")
                 .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x"))).alias("d"), F.sum("a.x").alias("s"))
                 .first()
             )
-            x = x_new
-            if diff["d"] <= tol * diff["s"]:
+            stored = x
+            if not n or moved["d"] * shrink / (1 - shrink) <= tol * moved["s"]:
                 break
-        else:
-            x = x_new
     else:
         raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = x.agg(F.sum("x")).scalar()
@@ -189,54 +194,67 @@ def product_pagerank(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     return ranks.select(F.col("node").alias("product_id"), F.col("rank").alias("pagerank"))
 
 
-def stationary_shares(
-    transitions: DataFrame, tol: float = 1e-12, max_rounds: int = 2000, checkpoint_every: int = 10
-) -> DataFrame:
+def _distance(one: DataFrame, other: DataFrame) -> float:
+    """Sum of the differences between two tables of shares (state, r)."""
+    both = one.select("state", "r").unionByName(other.select("state", (-F.col("r")).alias("r")))
+    return both.groupBy("state").agg(F.sum("r").alias("r")).agg(F.sum(F.abs("r"))).first()[0]
+
+
+def stationary_shares(transitions: DataFrame, tol: float = 1e-12, max_doublings: int = 60) -> DataFrame:
     """Long-run shares of a Markov chain given (from_type, to_type, transition_count).
 
     Starts from the uniform distribution over all types seen; a type without
-    outgoing transitions moves to every type with equal chance.
+    outgoing transitions moves to every type with equal chance.  The table of
+    transition shares is squared until the shares settle, so it holds a row
+    for every pair of types.  A chain that goes round in circles for ever has
+    no such shares, which is an error.
     """
-    counts = transitions.where(F.col("from_type").isNotNull() & F.col("to_type").isNotNull())
-    states = checkpointed(
-        counts.select(F.col("from_type").alias("state"))
-        .unionByName(counts.select(F.col("to_type").alias("state")))
-        .distinct()
+    counts = checkpointed(
+        transitions.where(F.col("from_type").isNotNull() & F.col("to_type").isNotNull()).select(
+            "from_type", "to_type", F.col("transition_count").cast("double").alias("p")
+        )
     )
+    states = checkpointed(counts.select(F.explode(F.array("from_type", "to_type")).alias("state")).distinct())
     n = states.count()
     if n == 0:
         return states.select(F.col("state").alias("event_type"), F.lit(0.0).alias("steady_share"))
-    out = counts.groupBy("from_type").agg(F.sum("transition_count").alias("_out"))
-    probs = checkpointed(
-        counts.join(out, "from_type").select(
-            "from_type", "to_type", (F.col("transition_count") / F.col("_out")).alias("p")
-        )
+
+    def as_shares(table: DataFrame) -> DataFrame:
+        return checkpointed(table.withColumn("p", F.col("p") / F.sum("p").over(Window.partitionBy("from_type"))))
+
+    def after(power: DataFrame) -> DataFrame:
+        return power.groupBy(F.col("to_type").alias("state")).agg((F.sum("p") / n).alias("r"))
+
+    ends = states.join(counts, states["state"] == counts["from_type"], "left_anti")
+    onward = (
+        ends.withColumn("_all", states.agg(F.collect_list("state")).scalar())
+        .select(F.col("state").alias("from_type"), F.explode("_all").alias("to_type"), F.lit(1.0).alias("p"))
     )
-    r = states.select("state", F.lit(1.0 / n).alias("r"))
-    for i in range(1, max_rounds + 1):
-        flow = (
-            r.join(probs, r["state"] == probs["from_type"])
-            .groupBy("to_type")
-            .agg(F.sum(F.col("r") * F.col("p")).alias("_in"))
+    step = power = as_shares(counts.unionByName(onward))
+    for _ in range(max_doublings):
+        first, then = power.alias("a"), power.alias("b")
+        squared = as_shares(
+            first.join(then, F.col("a.to_type") == F.col("b.from_type"))
+            .groupBy(F.col("a.from_type"), F.col("b.to_type"))
+            .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("p"))
         )
-        moved = flow.agg(F.sum("_in")).first()[0] or 0.0
-        r_new = states.join(flow, states["state"] == flow["to_type"], "left").select(
-            "state", (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit((1.0 - moved) / n)).alias("r")
-        )
-        if i % checkpoint_every == 0:
-            r_new = checkpointed(r_new)
-            diff = r_new.alias("a").join(r.alias("b"), "state").agg(
-                F.sum(F.abs(F.col("a.r") - F.col("b.r")))
-            ).first()[0]
-            done = diff <= tol
-            r = r_new
-            if done:
-                break
-        else:
-            r = r_new
+        settled = _distance(after(squared), after(power)) <= tol
+        power = squared
+        if settled:
+            break
     else:
-        raise RuntimeError(f"the shares did not converge in {max_rounds} rounds")
-    return r.select(F.col("state").alias("event_type"), F.col("r").alias("steady_share"))
+        raise RuntimeError(f"the shares did not settle in {max_doublings} doublings")
+    shares = checkpointed(after(power))
+    moved = (
+        shares.join(step, shares["state"] == step["from_type"])
+        .groupBy(F.col("to_type").alias("state"))
+        .agg(F.sum(F.col("r") * F.col("p")).alias("r"))
+    )
+    if _distance(shares, moved) > 1000 * tol:
+        raise RuntimeError("the chain goes round in circles, so its shares never settle")
+    return states.join(shares, "state", "left").select(
+        F.col("state").alias("event_type"), F.coalesce("r", F.lit(0.0)).alias("steady_share")
+    )
 
 
 def event_type_steady_state(events: DataFrame) -> DataFrame:

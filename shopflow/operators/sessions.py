@@ -210,7 +210,7 @@ def gap_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     Events are cut into buckets as wide as the gap.  Inside one bucket two
     consecutive events are always closer than the gap, so only the first
     event of a bucket can open a session, and it does exactly when the
-    user's previous bucket is empty or ended at least a gap earlier.  All of
+    user's last event before it lies at least a gap earlier.  All of
     this needs only per-(user, bucket) minima, maxima and counts, a partial
     aggregate that shrinks even a crawler's millions of events to one row
     per bucket before anything is shuffled.  The remaining window runs over
@@ -227,15 +227,8 @@ def gap_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
             F.count(F.lit(1)).alias("_n"),
         )
     )
-    prev = buckets.select(
-        "user_id",
-        (F.col("_bucket") + 1).alias("_bucket"),
-        F.col("_last_us").alias("_prev_last_us"),
-    )
-    flagged = buckets.join(prev, ["user_id", "_bucket"], "left").withColumn(
-        "_opens",
-        F.col("_prev_last_us").isNull() | (F.col("_first_us") - F.col("_prev_last_us") >= gap_us),
-    )
+    prev_last = F.lag("_last_us").over(Window.partitionBy("user_id").orderBy("_bucket"))
+    flagged = buckets.withColumn("_opens", prev_last.isNull() | (F.col("_first_us") - prev_last >= gap_us))
     running = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, 0
     )

@@ -6,9 +6,7 @@
 * Exact nearest-rank percentiles use a distributed digit-by-digit selection:
   each round counts values per next digit inside the digit prefix chosen so
   far, so the driver only ever sees a bounded table of digit counts.
-* Heavy hitters use mergeable Misra-Gries summaries: each partition keeps
-  at most k counters, the summaries are summed and trimmed by the (k+1)-th
-  largest count, which bounds every estimate's error by N / (k + 1).
+* Heavy hitters use Spark's own mergeable sketch (``approx_top_k``).
 * Session sampling hashes the session id with a seed, so a session is taken
   or not with no shuffle and the same seed gives the same sample.
 """
@@ -24,6 +22,7 @@ from pyspark.sql import types as T
 from shopflow.functions.timeparse import event_date
 from shopflow.operators.metrics import PURCHASE, VIEW
 from shopflow.operators.sessions import SESSION_SUMMARY_CTE
+from shopflow.runtime import checkpointed
 
 PERCENTILES = (0.5, 0.9, 0.99)
 DISTINCT_RSD = 0.01
@@ -72,45 +71,36 @@ def exact_percentiles_micros(
 ) -> list[int | None]:
     """Nearest-rank percentiles of a non-negative integer column.
 
-    Values are selected one ``digit_bits``-wide digit at a time, from the top.
-    Each round is one aggregate over the values within the chosen prefix,
-    returning at most 2**digit_bits counts per percentile.
+    Values are stored once, then selected one ``digit_bits``-wide digit at a
+    time, from the top.  Each round is one aggregate for all percentiles over
+    the values that start with a chosen prefix, returning at most
+    2**digit_bits counts per percentile.
     """
-    col = F.col(column)
-    stats = values.where(col.isNotNull()).agg(F.count(F.lit(1)).alias("n"), F.max(col).alias("top")).first()
-    n, top = stats["n"], stats["top"]
-    if not n:
+    known = checkpointed(values.where(F.col(column).isNotNull()).select(F.col(column).cast("bigint").alias("_v")))
+    stats = known.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("low"), F.max("_v").alias("top")).first()
+    if not stats["n"]:
         return [None for _ in qs]
-    if top < 0:
+    if stats["low"] < 0:
         raise ValueError("values must be non-negative")
-    width = max(int(top).bit_length(), 1)
-    rounds = -(-width // digit_bits)
+    rounds = -(-max(stats["top"].bit_length(), 1) // digit_bits)
     # Per percentile: the prefix chosen so far and the rank still to find in it.
     prefix = [0 for _ in qs]
-    rank = [_rank_needed(q, n) for q in qs]
-    known = values.where(col.isNotNull()).select(col.cast("bigint").alias("_v"))
+    rank = [_rank_needed(q, stats["n"]) for q in qs]
     for level in range(rounds - 1, -1, -1):
         shift = level * digit_bits
-        branches = None
-        for i in range(len(qs)):
-            hi_shift = shift + digit_bits
-            part = known.where(F.shiftright(F.col("_v"), hi_shift) == F.lit(prefix[i])).select(
-                F.lit(i).alias("_q"),
-                F.pmod(F.shiftright(F.col("_v"), shift), F.lit(1 << digit_bits)).alias("_d"),
-            )
-            branches = part if branches is None else branches.unionByName(part)
-        counts = branches.groupBy("_q", "_d").agg(F.count(F.lit(1)).alias("_c")).collect()
-        table: dict[int, list[tuple[int, int]]] = {}
-        for row in counts:
-            table.setdefault(row["_q"], []).append((row["_d"], row["_c"]))
-        for i in range(len(qs)):
-            seen = 0
-            for digit, count in sorted(table.get(i, [])):
-                if seen + count >= rank[i]:
-                    prefix[i] = (prefix[i] << digit_bits) | digit
-                    rank[i] -= seen
+        part = known
+        if level < rounds - 1:
+            part = known.where(F.shiftright("_v", shift + digit_bits).isin(*set(prefix)))
+        counts = part.groupBy(F.shiftright("_v", shift).alias("_start")).agg(F.count(F.lit(1)).alias("_c")).collect()
+        found = sorted((row["_start"], row["_c"]) for row in counts)
+        for i, chosen in enumerate(prefix):
+            for start, count in found:
+                if start >> digit_bits != chosen:
+                    continue
+                if count >= rank[i]:
+                    prefix[i] = start
                     break
-                seen += count
+                rank[i] -= count
     return prefix
 
 

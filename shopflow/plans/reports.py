@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import baskets, behaviour, cleaning, crawlers, graphs, metrics, models, repair, sessions, sketches, steps
+from shopflow.operators import (
+    baskets, behaviour, cleaning, crawlers, graphs, metrics, models, prices, repair, sessions, sketches, steps, trends,
+)
 from shopflow.runtime import new_work_dir, stored_path
 from shopflow.sources.sinks import write_and_read
 from shopflow.sources.stored import StoredTable
@@ -155,6 +157,24 @@ def crawler_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawlers.crawler_users(cleaned(spark, tables_dir))
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the price table and replace the folder's stored one with it."""
+    table = StoredTable(spark, stored_path(spark, tables_dir, "price-history"))
+    return table.replace(prices.price_history(cleaned(spark, tables_dir)))
+
+
+def session_price_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_bands_before_purchase(cleaned(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cohort_retention(cleaned(spark, tables_dir))
+
+
+def traffic_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.traffic_baseline(cleaned(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.cart_abandonment(cleaned(spark, tables_dir))
 

@@ -68,3 +68,11 @@ def test_steady_state_matches_dense_solution(spark):
         x = x @ p
     for t in types:
         assert got[t] == pytest.approx(x[idx[t]], abs=1e-9)
+
+
+def test_a_circling_chain_has_no_steady_state(spark):
+    counts = [("a", "b", 1), ("b", "a", 1), ("c", "a", 1)]
+    df = spark.createDataFrame(counts, "from_type string, to_type string, transition_count bigint")
+    with pytest.raises(RuntimeError):
+        graphs.stationary_shares(df)
+    assert graphs.stationary_shares(df.limit(0)).collect() == []

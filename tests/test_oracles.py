@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from shopflow.operators import baskets, behaviour, cleaning, metrics, quality, sessions, sketches, steps
+from shopflow.operators import baskets, behaviour, cleaning, metrics, prices, quality, sessions, sketches, steps, trends
 from shopflow.plans import ingest, reports
 from tests.conftest import data_dir
 
@@ -33,6 +33,10 @@ CASES = [
     ("session_funnel", reports.session_funnel, behaviour.SESSION_FUNNEL_SQL),
     ("brand_funnel_by_day", reports.brand_funnel_by_day, steps.BRAND_FUNNEL_BY_DAY_SQL),
     ("bought_together", reports.bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    ("price_history", reports.price_history, prices.PRICE_HISTORY_SQL),
+    ("session_price_mix", reports.session_price_mix, prices.PRICE_BANDS_BEFORE_PURCHASE_SQL),
+    ("cohort_retention", reports.cohort_retention, trends.COHORT_RETENTION_SQL),
+    ("traffic_baseline", reports.traffic_baseline, trends.TRAFFIC_BASELINE_SQL),
     ("cart_abandonment", reports.cart_abandonment, behaviour.CART_ABANDONMENT_SQL),
     ("bounce_sessions", reports.bounce_sessions, behaviour.BOUNCE_SESSIONS_SQL),
     ("brand_conversion", reports.brand_conversion, behaviour.BRAND_CONVERSION_SQL),
