@@ -1,8 +1,8 @@
 """Learned models over shopper behaviour, trained with Spark ML.
 
 * Purchase propensity: logistic regression on per-session behaviour before
-  the first purchase (views, carts, removals, distinct products, elapsed
-  minutes, prices).  Open sessions (no purchase yet) are scored.
+  the first purchase (views, carts, removals, elapsed minutes, prices).
+  Open sessions (no purchase yet) are scored.
 * Product recommendations: implicit-feedback ALS on per-(user, product)
   strength (view 1, cart 3, purchase 5).  Ids are re-numbered densely to
   the 32-bit integers ALS needs.
@@ -26,7 +26,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.timeparse import minutes_between
 from shopflow.operators.metrics import CART, PURCHASE, VIEW
+from shopflow.operators.prices import known_price
 from shopflow.runtime import checkpoint_root
 
 REMOVE = "remove_from_cart"
@@ -42,35 +44,55 @@ def _held_out(key: Column, share: float = 0.2, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1000)) < F.lit(int(share * 1000))
 
 
-PROPENSITY_FEATURES = ["views", "carts", "removals", "products", "minutes", "avg_price", "max_price"]
+PROPENSITY_FEATURES = ["views", "carts", "removals", "minutes", "avg_price", "max_price"]
 
 
 def session_features(events: DataFrame) -> DataFrame:
-    """Per session: behaviour before its first purchase, and whether it purchased."""
-    keyed = events.where(F.col("user_session").isNotNull())
-    first_purchase = keyed.groupBy("user_session").agg(
-        F.min(F.when(_is_type(PURCHASE), F.col("event_time"))).alias("_first_purchase"),
-        (F.count_if(_is_type(PURCHASE)) > 0).alias("purchased"),
-    )
-    before = keyed.join(first_purchase, "user_session").where(
-        F.col("_first_purchase").isNull()
-        | (F.col("event_time") < F.col("_first_purchase"))
+    """Per session: behaviour before its first purchase, and whether it purchased.
+
+    Sessions that begin with a purchase are left out, as nothing before it
+    could tell it; so are events without a session or a time.
+
+    Every minute of a session is summed up to its own first purchase.  The
+    minutes up to the first one with a purchase then add up to the session,
+    so that a session with very many events is handled by many tasks.
+    """
+    minute = ["user_session", "_minute"]
+    price = known_price()
+    timed = events.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_session", "event_type", "event_time", price.alias("_price"), F.date_trunc("minute", "event_time").alias("_minute")
     )
-    known_price = F.when(~F.isnan("price"), F.col("price"))
-    feats = before.groupBy("user_session").agg(
-        F.count_if(_is_type(VIEW)).cast("double").alias("views"),
-        F.count_if(_is_type(CART)).cast("double").alias("carts"),
-        F.count_if(_is_type(REMOVE)).cast("double").alias("removals"),
-        F.approx_count_distinct("product_id").cast("double").alias("products"),
-        F.coalesce(
-            (F.unix_micros(F.max("event_time")) - F.unix_micros(F.min("event_time"))) / F.lit(60_000_000.0),
-            F.lit(0.0),
-        ).alias("minutes"),
-        F.coalesce(F.avg(known_price), F.lit(0.0)).alias("avg_price"),
-        F.coalesce(F.max(known_price), F.lit(0.0)).alias("max_price"),
+    bought = F.min(F.when(_is_type(PURCHASE), F.col("event_time"))).over(Window.partitionBy(*minute))
+    before = F.col("_bought").isNull() | (F.col("event_time") < F.col("_bought"))
+    time = F.when(before, F.col("event_time"))
+    per_minute = (
+        timed.withColumn("_bought", bought)
+        .groupBy(*minute, "_bought")
+        .agg(
+            F.count_if(before).alias("_events"),
+            F.count_if(before & _is_type(VIEW)).alias("views"),
+            F.count_if(before & _is_type(CART)).alias("carts"),
+            F.count_if(before & _is_type(REMOVE)).alias("removals"),
+            F.min(time).alias("_first"),
+            F.max(time).alias("_last"),
+            F.sum(F.when(before, F.col("_price"))).alias("_prices"),
+            F.count(F.when(before, F.col("_price"))).alias("_priced"),
+            F.max(F.when(before, F.col("_price"))).alias("max_price"),
+        )
+        .withColumn("_bought", F.min("_bought").over(Window.partitionBy("user_session")))
     )
-    return first_purchase.select("user_session", "purchased").join(feats, "user_session", "left").na.fill(
-        0.0, PROPENSITY_FEATURES
+    return (
+        per_minute.where(F.col("_bought").isNull() | (F.col("_minute") <= F.col("_bought")))
+        .groupBy("user_session", F.col("_bought").isNotNull().alias("purchased"))
+        .agg(
+            F.sum("_events").alias("_events"),
+            *[F.sum(name).cast("double").alias(name) for name in ("views", "carts", "removals")],
+            minutes_between(F.min("_first"), F.max("_last")).alias("minutes"),
+            F.coalesce(F.try_divide(F.sum("_prices"), F.sum("_priced")), F.lit(0.0)).alias("avg_price"),
+            F.coalesce(F.max("max_price"), F.lit(0.0)).alias("max_price"),
+        )
+        .where(F.col("_events") > 0)
+        .drop("_events")
     )
 
 
