@@ -5,7 +5,8 @@
   Open sessions (no purchase yet) are scored.
 * Product recommendations: implicit-feedback ALS on per-(user, product)
   strength (view 1, cart 3, purchase 5).  Ids are re-numbered densely to
-  the 32-bit integers ALS needs.
+  the 32-bit integers ALS needs.  Each user's best products are found
+  exactly, without scoring every product for every user.
 * User segments: k-means on standardised per-user activity (sessions,
   events, purchase share, days since last seen).
 
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.timeparse import minutes_between
+from shopflow.operators.matching import best_products
 from shopflow.operators.metrics import CART, PURCHASE, VIEW
 from shopflow.operators.prices import known_price
 from shopflow.runtime import checkpoint_root
@@ -191,16 +193,10 @@ def product_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
     ratings, users, items = indexed_feedback(events)
     ratings = ratings.checkpoint(eager=True)
     model = recommendation_model(ratings)
-    recs = model.recommendForAllUsers(k).select("_u", F.posexplode("recommendations").alias("pos", "rec"))
-    return (
-        recs.join(users, "_u")
-        .join(items, recs["rec._i"] == items["_i"])
-        .select(
-            "user_id",
-            (F.col("pos") + 1).alias("rank"),
-            "product_id",
-            F.col("rec.rating").alias("score"),
-        )
+    return best_products(
+        users.join(model.userFactors, F.col("_u") == F.col("id")),
+        items.join(model.itemFactors, F.col("_i") == F.col("id")),
+        k,
     )
 
 
