@@ -6,8 +6,12 @@ two real events, and the reports only show where repeats are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.timeparse import event_date
 from shopflow.operators.decode import decode_messages
@@ -16,14 +20,32 @@ from shopflow.schema import EVENT_COLUMNS
 LATE_SECONDS = 3600
 
 
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with its identical rows counted in ``copies``."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        counted = rows.group_by(EVENT_COLUMNS, use_threads=False).aggregate([([], "count_all")])
+        named = counted.select([*EVENT_COLUMNS, "count_all"]).rename_columns([*EVENT_COLUMNS, "copies"])
+        yield from named.combine_chunks().to_batches()
+
+
 def repeated_event_rows(events: DataFrame) -> DataFrame:
     """Groups of two or more identical rows over all nine columns, with their size.
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN.
+
+    Hardly any rows repeat, so counting them where they are read would keep
+    nearly all of them in memory.  They are dealt out by their values first,
+    and only copies within one batch are counted before, so that a row with
+    very many copies doesn't burden the task that gets it.
     """
+    rows = events.select(*EVENT_COLUMNS)
+    schema = T.StructType([*rows.schema.fields, T.StructField("copies", T.LongType())])
     return (
-        events.groupBy(*EVENT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
+        rows.mapInArrow(_combined, schema)
+        .repartition(*EVENT_COLUMNS)
+        .groupBy(*EVENT_COLUMNS)
+        .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") >= 2)
     )
 
